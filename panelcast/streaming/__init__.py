@@ -1,0 +1 @@
+"""Incremental processing: the reading-feed cleaner as a Structured Streaming job."""
