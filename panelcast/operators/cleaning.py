@@ -43,7 +43,7 @@ def clean_readings_frame(raw: DataFrame, entity_col: str = "attraction", time_co
 def validate_label(df: DataFrame, label: str = LABEL) -> None:
     """Fail when the label column is absent, entirely NULL or constant.
 
-    One aggregation pass; only three numbers reach the driver.
+    One aggregation pass; only three numbers reach the Spark driver.
     """
     if label not in df.columns:
         raise ValueError(f"label column {label!r} is absent")

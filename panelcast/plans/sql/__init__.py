@@ -1,4 +1,4 @@
-"""Reference SQL of the jobs, used by the tests as an independent statement of each result.
+"""Plain-SQL statements of the jobs' results, used by the tests as an independent check.
 
 Each ``NAME.sql`` states in plain SQL (DuckDB dialect, over the tables registered as views
 under their own names) what job ``NAME`` returns. A query that reads the relation
@@ -13,11 +13,11 @@ import re
 _HERE = os.path.dirname(__file__)
 
 # Derived relations a query may read, each defined by its own SQL file, in dependency order.
-_DERIVED = ("clean_readings", "weather", "horizon_hits", "runs_distinct", "validation_rows")
+_DERIVED = ("clean_readings", "weather", "horizon_hits", "validation_rows")
 
 
 def available() -> list[str]:
-    """Names of all jobs that have reference SQL."""
+    """Names of all jobs that have a SQL statement."""
     return sorted(f[:-4] for f in os.listdir(_HERE) if f.endswith(".sql") and not f.startswith("_"))
 
 

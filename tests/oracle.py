@@ -1,4 +1,4 @@
-"""Comparison of a Spark result with its reference SQL run by DuckDB over the same tables."""
+"""Comparison of a Spark result with its SQL statements run by DuckDB over the same tables."""
 
 from __future__ import annotations
 
@@ -9,17 +9,17 @@ import os
 import duckdb
 import pandas as pd
 
-from panelcast.plans import sql as reference_sql
+from panelcast.plans import sql as sql_statements
 
 TABLES = ("wait_readings", "attractions", "weather_hourly", "holiday_calendar", "forecast_runs", "run_scores")
 
 
-def run_reference(name: str, table_dir: str) -> pd.DataFrame:
+def run_statement(name: str, table_dir: str) -> pd.DataFrame:
     con = duckdb.connect()
     for t in TABLES:
         path = os.path.join(table_dir, f"{t}.parquet")
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
-    return con.execute(reference_sql.load(name)).df()
+    return con.execute(sql_statements.load(name)).df()
 
 
 def _norm(v):
@@ -68,9 +68,9 @@ def assert_matches(spark_df, name: str, table_dir: str, rel: float = 1e-7, abs_t
                    ordered: bool = False) -> int:
     """Assert same columns, row count and values (floats within tolerance); returns the row count."""
     got = spark_df.toPandas()
-    want = run_reference(name, table_dir)
+    want = run_statement(name, table_dir)
     assert list(got.columns) == list(want.columns), (list(got.columns), list(want.columns))
-    assert len(got) == len(want), f"{name}: {len(got)} rows, reference has {len(want)}"
+    assert len(got) == len(want), f"{name}: {len(got)} rows, the SQL statement has {len(want)}"
     cols = list(want.columns)
     g, w = _rows(got, cols), _rows(want, cols)
     if not ordered:

@@ -1,4 +1,4 @@
-"""Weather and calendar joins, weather encodings and the horizon lookup against reference SQL."""
+"""Weather and calendar joins, weather encodings and the horizon lookup against SQL statements."""
 
 from __future__ import annotations
 
@@ -49,9 +49,9 @@ def test_on_odd_tables(spark, odd, name):
 
 
 def test_nearest_weather_times(spark, sf01):
-    from tests.oracle import run_reference
+    from tests.oracle import run_statement
     got = C.nearest_weather(spark, sf01).select("reading_id", "weather_time").toPandas()
-    want = run_reference("nearest_weather", sf01)[["reading_id", "weather_time"]]
+    want = run_statement("nearest_weather", sf01)[["reading_id", "weather_time"]]
     merged = got.merge(want, on="reading_id", suffixes=("_s", "_d"))
     assert len(merged) == len(got) == len(want)
     assert (merged.weather_time_s == merged.weather_time_d).all()

@@ -1,4 +1,4 @@
-"""Fitted cleaning and encoding jobs: reference SQL, laws and tolerances."""
+"""Fitted cleaning and encoding jobs: SQL statements, laws and tolerances."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Profiling jobs: reference SQL where it states the result, brute force elsewhere."""
+"""Profiling jobs: SQL statements where it states the result, brute force elsewhere."""
 
 from __future__ import annotations
 

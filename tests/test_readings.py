@@ -1,4 +1,4 @@
-"""Clean readings and the per-row jobs built on them, against their reference SQL."""
+"""Clean readings and the per-row jobs built on them, against their SQL statements."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Saved-run jobs against reference SQL, plus brute-force checks of the Q-Q table."""
+"""Saved-run jobs against SQL statements, plus brute-force checks of the Q-Q table."""
 
 from __future__ import annotations
 

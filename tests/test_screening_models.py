@@ -1,4 +1,4 @@
-"""Screening signals and linear models against reference SQL or NumPy brute force."""
+"""Screening signals and linear models against SQL statements or NumPy brute force."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Order-dependent jobs and splits: reference SQL, small chunk sizes and split laws."""
+"""Order-dependent jobs and splits: SQL statements, small chunk sizes and split laws."""
 
 from __future__ import annotations
 
