@@ -205,3 +205,49 @@ def pca_scores(df: DataFrame, state: PcaState, prefix: str = "pc") -> dict[str,
             expr = expr + F.lit(float(w)) * x
         out[f"{prefix}{r + 1}"] = expr
     return out
+
+
+@dataclass
+class Preprocessor:
+    """Fitted state of the automatic preprocessing: medians and robust scales of numeric columns;
+    modes, kept categories and vocabularies of text columns."""
+    numeric: list[str]
+    categorical: list[str]
+    medians: dict[str, float]
+    robust: dict[str, tuple[float, float]]
+    modes: dict[str, object]
+    kept: dict[str, list]
+    vocab: dict[str, list]
+
+    def output_names(self) -> list[str]:
+        return list(self.numeric) + [f"{c}__{v}" for c in self.categorical for v in self.vocab[c]]
+
+
+def fit_preprocessor(train: DataFrame, label: str, drop: Sequence[str] = (), keys: Sequence[str] = (),
+                     rare_min_freq: float = 0.01) -> Preprocessor:
+    """Numbers: median fill then robust scaling. Text: mode fill, rare categories grouped, one-hot.
+    Leaky or identifier columns in ``drop`` / ``keys`` and the label are left out."""
+    from pyspark.sql import types as TT
+    skip = set(drop) | set(keys) | {label}
+    numeric = [f.name for f in train.schema.fields if f.name not in skip and isinstance(f.dataType, TT.NumericType)]
+    categorical = [f.name for f in train.schema.fields if f.name not in skip and isinstance(f.dataType, TT.StringType)]
+    medians = fit_medians(train, numeric) if numeric else {}
+    filled = fill_with(train, medians, cast="double") if numeric else train
+    robust = fit_robust(filled, numeric) if numeric else {}
+    modes = {c: fit_mode(train, c) for c in categorical}
+    kept = {c: fit_kept_categories(train.fillna({c: modes[c]}) if modes[c] is not None else train, c, rare_min_freq)
+            for c in categorical}
+    vocab = {c: sorted(set(kept[c]) | {"RARE"}) for c in categorical}
+    return Preprocessor(numeric, categorical, medians, robust, modes, kept, vocab)
+
+
+def apply_preprocessor(df: DataFrame, state: Preprocessor, keep: Sequence[str] = ()) -> DataFrame:
+    """Apply the fitted preprocessing; returns ``keep`` columns plus the output features."""
+    out = fill_with(df, state.medians, cast="double") if state.numeric else df
+    out = robust_scale(out, state.robust) if state.numeric else out
+    cols = [F.col(c) for c in keep] + [F.col(c) for c in state.numeric]
+    for c in state.categorical:
+        filled = F.coalesce(F.col(c), F.lit(state.modes[c]))
+        grouped = group_rare(filled, state.kept[c])
+        cols += [x.alias(n) for n, x in one_hot(grouped, state.vocab[c], f"{c}__").items()]
+    return out.select(*cols)

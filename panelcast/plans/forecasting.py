@@ -551,7 +551,7 @@ def partial_dependence(spark: SparkSession, table_dir: str, points: int = 50, to
 
 KNN_SCALED = ["adjust_capacity", "downtime", "current_wait_time", "time_to_parade_1", "time_to_parade_2",
               "time_to_night_show", "hour", "weekday", "month"]
-KNN_GRID = ["current_wait_time", "hour", "adjust_capacity"]
+KNN_GRID = ["current_wait_time", "hour", "adjust_capacity", "weekday", "month"]
 
 
 def knn_frame(spark: SparkSession, table_dir: str) -> DataFrame:

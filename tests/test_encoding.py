@@ -79,3 +79,18 @@ def test_one_hot_kind_follows_training_vocabulary(spark, sf01):
         assert j.filter((F.col(f"kind_{k}") == 1) != F.coalesce(F.col("ride_kind") == k, F.lit(False))).count() == 0
     row_sums = j.select(sum(F.col(f"kind_{k}") for k in train_kinds).alias("s")).distinct().collect()
     assert {r.s for r in row_sums} <= {0, 1}
+
+
+def test_preprocessor_fits_on_training_rows_only(spark):
+    train = spark.createDataFrame([(1, 1.0, "a", 10.0), (2, None, "a", 11.0), (3, 3.0, "b", 12.0), (4, 5.0, None, 13.0)],
+                                  "id long, x double, kind string, y double")
+    state = T.fit_preprocessor(train, "y", keys=["id"], rare_min_freq=0.3)
+    assert state.numeric == ["x"] and state.categorical == ["kind"]
+    assert state.medians["x"] == 3.0 and state.modes["kind"] == "a"
+    score = spark.createDataFrame([(9, None, "zzz", None)], "id long, x double, kind string, y double")
+    row = T.apply_preprocessor(score, state, keep=["id"]).first().asDict()
+    assert row["x"] == 0.0  # median fill, then centred on the median
+    assert row["kind__RARE"] == 1 and row["kind__a"] == 0
+    again = T.fit_preprocessor(train.union(score.withColumn("x", F.lit(100.0))).filter("y is not null"), "y",
+                               keys=["id"], rare_min_freq=0.3)
+    assert again.medians == state.medians
