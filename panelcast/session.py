@@ -40,8 +40,9 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: st
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Return the cluster's shared checkpoint folder, from ``spark.checkpoint.dir``.
 
-    Only when the setting is absent (a local session, as in tests) is a fresh local folder
-    made and set, so that ``DataFrame.checkpoint()`` can cut lineage reliably.
+    Only when the setting is absent on a local master (as in tests) is a fresh local folder
+    made and set, so that ``DataFrame.checkpoint()`` can cut lineage reliably. A cluster session
+    without the setting is an error: a machine-local folder would not survive a lost executor.
     """
     sc = spark.sparkContext
     current = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
@@ -52,6 +53,8 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     existing = sc.getCheckpointDir()
     if existing:
         return existing
+    if not sc.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster (for example on HDFS or S3)")
     folder = tempfile.mkdtemp(prefix="panelcast-ckpt-", dir=os.environ.get("TMPDIR", "/tmp"))
     spark.conf.set("spark.checkpoint.dir", folder)
     sc.setCheckpointDir(folder)

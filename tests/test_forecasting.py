@@ -41,6 +41,38 @@ def test_knn_matches_brute_force_with_ties_and_zero_distance(spark):
         assert abs(got[q.id] - want) < 1e-9
 
 
+def _brute_knn(train, query, feats, k, gap=None):
+    x = train[feats].to_numpy()
+    out = {}
+    for _, q in query.iterrows():
+        sq = ((x - q[feats].to_numpy(dtype=float)) ** 2).sum(axis=1)
+        if gap is not None:
+            sq = sq + np.where(train.g == q.g, 0, gap)
+        d = np.sqrt(sq)
+        order = np.lexsort((train.id.to_numpy(), d))[:k]
+        out[q.id] = sorted(train.id.to_numpy()[order].tolist())
+    return out
+
+
+def test_knn_neighbour_sets_with_outliers_and_small_categories(spark):
+    rng = np.random.default_rng(11)
+    n = 600
+    train = pd.DataFrame({"id": np.arange(n), "a": rng.normal(size=n), "b": rng.integers(0, 3, n).astype(float),
+                          "c": rng.normal(size=n) * 3, "g": rng.choice(["p", "q", "r"], n, p=[0.7, 0.29, 0.01]),
+                          "label": rng.normal(size=n)})
+    train.loc[:3, "g"] = "s"  # a category with fewer than k training rows
+    query = pd.DataFrame({"id": np.arange(5000, 5080), "a": rng.normal(size=80), "b": rng.integers(0, 3, 80).astype(float),
+                          "c": rng.normal(size=80) * 3, "g": rng.choice(["p", "q", "r", "s", "z"], 80)})
+    query.loc[0, ["a", "b", "c"]] = [40.0, 9.0, -60.0]  # far from every training row
+    query.loc[1, ["a", "b", "c"]] = train.loc[10, ["a", "b", "c"]].to_list()
+    feats = ["a", "b", "c"]
+    tdf, qdf = spark.createDataFrame(train), spark.createDataFrame(query)
+    for gap, cat in ((None, None), (2.0, "g")):
+        got = knn_neighbours(tdf, qdf, "id", feats, 9, ["a", "b"], category=cat).toPandas()
+        sets = {q: sorted(g.t_key.tolist()) for q, g in got.groupby("q_key")}
+        assert sets == _brute_knn(train, query, feats, 9, gap)
+
+
 def test_knn_forecast_covers_scoring_rows(spark, sf001):
     got = FC.knn_forecast(spark, sf001)
     frame = FC.knn_frame(spark, sf001)
