@@ -25,7 +25,7 @@ from panelcast.operators.splits import contiguous_fold, position_split, uniform_
 from panelcast.operators.windows import ordinal
 from panelcast.plans.common import clean, with_ride_attributes
 from panelcast.plans.covariates import feature_table
-from panelcast.session import cut_lineage
+from panelcast.session import cut_lineage, store_by_key
 from panelcast.sources.sinks import export_predictions, write_partitioned
 from panelcast.sources.tables import read_weather
 
@@ -106,7 +106,7 @@ def tree_importance(spark: SparkSession, table_dir: str, trees: int = 50, top: i
     rows), top ``top`` features per ride. Each ride's fit is distributed; fits run concurrently."""
     feats = [f for f in MODEL_FEATURES if f != "is_hot_ride"]
     df = ML.assemble(with_time_roles(model_frame(spark, table_dir)), feats)
-    df = cut_lineage(df.filter(F.col("label").isNotNull()))
+    df = store_by_key(df.filter(F.col("label").isNotNull()), "ride")
     counts = df.groupBy("ride").count().filter(F.col("count") > min_rows).collect()
     rides = sorted(r["ride"] for r in counts)
 
@@ -370,7 +370,7 @@ def per_segment_forecast(spark: SparkSession, table_dir: str, preset: str = "qui
     u = uniform_hash(F.col("reading_id"), seed, "segment_split")
     df = df.withColumn("split_key", F.when(F.col("label").isNull(), "Final")
                        .when(u < 0.2, "Validation").otherwise("Train"))
-    df = cut_lineage(df)
+    df = store_by_key(df, "segment")
     outs = []
 
     def run(segment):
@@ -660,7 +660,7 @@ def entity_forecast_scores(spark: SparkSession, table_dir: str, min_rows: int =
     for r in knn_pred.groupBy("ride", "fold").agg(F.sqrt(F.avg((F.col("label") - F.col("y_pred")) ** 2)).alias("e")).collect():
         scores.setdefault((r["ride"], "knn"), []).append(r["e"])
     # Forest member: one fit per (ride, fold).
-    vec = cut_lineage(ML.assemble(fr, feats))
+    vec = store_by_key(ML.assemble(fr, feats), "ride")
 
     def forest_cv(ride, f):
         part = vec.filter((F.col("ride") == ride) & (F.col("fold") == f))
@@ -691,7 +691,7 @@ def entity_forecast_scores(spark: SparkSession, table_dir: str, min_rows: int =
     nk = knn_neighbours(train, score, "reading_id", feats, k, feats[:3], category="ride", category_gap=1e12)
     parts.append(inverse_distance_mean(nk).select(F.col("q_key").alias("reading_id"), F.lit("knn").alias("model"),
                                                   "y_pred"))
-    svec = cut_lineage(ML.assemble(mf, feats))
+    svec = store_by_key(ML.assemble(mf, feats), "ride")
 
     def forest_full(ride):
         part = svec.filter(F.col("ride") == ride)

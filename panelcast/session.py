@@ -69,3 +69,16 @@ def cut_lineage(df):
     """
     ensure_checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def store_by_key(df, key: str):
+    """Write ``df`` to a fresh folder under the shared checkpoint folder, laid out by ``key``, and
+    return a DataFrame reading it back. A filter on ``key`` then reads only that key's files, so a
+    loop of per-key fits costs one pass over the data in total, not one per key."""
+    import uuid
+
+    spark = df.sparkSession
+    base = ensure_checkpoint_dir(spark).rstrip("/")
+    path = f"{base}/by-{key}-{uuid.uuid4().hex}"
+    df.write.partitionBy(key).parquet(path)
+    return spark.read.schema(df.schema).parquet(path).select(*df.columns)
