@@ -624,62 +624,48 @@ def entity_forecast_scores(spark: SparkSession, table_dir: str, min_rows: int =
     mf, folds_df = _entity_frame(spark, table_dir, min_rows, folds)
     feats = ENTITY_FEATURES
     fr = folds_df.join(mf.select("reading_id", "label", *feats), "reading_id")
-    # Linear members: moments per (ride, fold) of the training part, errors on the test part.
-    cols = feats + ["label"]
-    aggs = [F.count(F.lit(1)).alias("n")] + [F.sum(F.col(c)).alias(f"s{i}") for i, c in enumerate(cols)]
-    for i in range(len(cols)):
-        for j in range(i, len(cols)):
-            aggs.append(F.sum(F.col(cols[i]) * F.col(cols[j])).alias(f"p{i}_{j}"))
-    sums = {}
-    for r in fr.groupBy("ride", "fold", "role").agg(*aggs).collect():
-        p = len(cols)
-        pp = np.zeros((p, p))
-        for i in range(p):
-            for j in range(i, p):
-                pp[i, j] = pp[j, i] = r[f"p{i}_{j}"]
-        sums[(r["ride"], r["fold"], r["role"])] = {"n": r["n"], "s": np.array([r[f"s{i}"] for i in range(p)]), "pp": pp}
-    rides = sorted({key[0] for key in sums})
-    scores: dict[tuple[str, str], list[float]] = {}
-    for ride in rides:
-        for f in range(folds):
-            tr, te = sums.get((ride, f, "train")), sums.get((ride, f, "test"))
-            if tr is None or te is None:
-                continue
-            m = ML.sums_to_moments(cols, [tr])
-            for name, alpha in ENTITY_LINEAR.items():
-                b0, w = L.solve_ridge(m, alpha)
-                scores.setdefault((ride, name), []).append(math.sqrt(ML.sse_from_sums(te, b0, w) / te["n"]))
+    # Folds scored by every member: those with both training and test rows.
+    scored = (fr.groupBy("ride", "fold").agg(F.count_if(F.col("role") == "train").alias("_tr"),
+                                             F.count_if(F.col("role") == "test").alias("_te"))
+              .filter((F.col("_tr") > 0) & (F.col("_te") > 0)).select("ride", "fold"))
+    fr = fr.join(scored, ["ride", "fold"], "left_semi").withColumn(
+        "_rf", F.concat_ws("|", "ride", F.col("fold").cast("string")))
+    test = fr.filter(F.col("role") == "test")
+    errors = []
+    # Linear members: per (ride, fold) coefficients from a grouped solve of the training part.
+    for name, alpha in ENTITY_LINEAR.items():
+        coefs = L.grouped_coefficients(fr.filter(F.col("role") == "train"), "_rf", feats, "label", alpha=alpha)
+        errors.append(L.predict_grouped(test, coefs, "_rf", feats).groupBy("ride", "fold").agg(
+            F.sqrt(F.avg((F.col("label") - F.col("y_pred")) ** 2)).alias("e")).withColumn("model", F.lit(name)))
     # kNN member: neighbours within the same (ride, fold) training part.
-    cv_train = fr.filter(F.col("role") == "train").withColumn("_grp", F.concat_ws("|", "ride", F.col("fold").cast("string")))
-    cv_test = fr.filter(F.col("role") == "test").withColumn("_grp", F.concat_ws("|", "ride", F.col("fold").cast("string")))
-    cv_train = cv_train.withColumn("_k", F.concat_ws("|", "_grp", F.col("reading_id").cast("string")))
-    cv_test = cv_test.withColumn("_k", F.concat_ws("|", "_grp", F.col("reading_id").cast("string")))
-    neigh = knn_neighbours(cv_train, cv_test, "_k", feats, k, feats[:3], category="_grp", category_gap=1e12)
+    cv_train = fr.filter(F.col("role") == "train").withColumn("_k", F.concat_ws("|", "_rf", F.col("reading_id").cast("string")))
+    cv_test = test.withColumn("_k", F.concat_ws("|", "_rf", F.col("reading_id").cast("string")))
+    neigh = knn_neighbours(cv_train, cv_test, "_k", feats, k, feats[:3], category="_rf", category_gap=1e12)
     knn_pred = inverse_distance_mean(neigh).join(cv_test.select(F.col("_k").alias("q_key"), "ride", "fold", "label"),
                                                  "q_key")
-    for r in knn_pred.groupBy("ride", "fold").agg(F.sqrt(F.avg((F.col("label") - F.col("y_pred")) ** 2)).alias("e")).collect():
-        scores.setdefault((r["ride"], "knn"), []).append(r["e"])
-    # Forest member: one fit per (ride, fold).
+    errors.append(knn_pred.groupBy("ride", "fold").agg(
+        F.sqrt(F.avg((F.col("label") - F.col("y_pred")) ** 2)).alias("e")).withColumn("model", F.lit("knn")))
+    # Forest member: one distributed fit per (ride, fold), each reading only its ride's files.
     vec = store_by_key(ML.assemble(fr, feats), "ride")
+    pairs = sorted((r["ride"], r["fold"]) for r in scored.collect())
+    rides = sorted({ride for ride, _ in pairs})
 
     def forest_cv(ride, f):
         part = vec.filter((F.col("ride") == ride) & (F.col("fold") == f))
-        tr = part.filter(F.col("role") == "train")
-        model = ML.forest(trees, 6).fit(tr)
-        return ride, ML.rmse(model.transform(part.filter(F.col("role") == "test")))
-
-    tasks = [lambda r=r, f=f: forest_cv(r, f) for r in rides for f in range(folds)
-             if (r, f, "train") in sums and (r, f, "test") in sums]
-    for ride, e in ML.run_parallel(tasks):
-        scores.setdefault((ride, "forest"), []).append(e)
-    # Weights per ride from mean CV RMSE.
-    wrows = []
-    for ride in rides:
-        raw = {m: 1.0 / (float(np.mean(v)) + 0.1) for (r, m), v in scores.items() if r == ride and v}
-        total = sum(raw.values())
-        for m, v in raw.items():
-            wrows.append((ride, m, float(np.mean(scores[(ride, m)])), v / total))
-    weights = _rows(spark, wrows, "ride string, model string, cv_rmse double, weight double")
+        model = ML.forest(trees, 6).fit(part.filter(F.col("role") == "train"))
+        return ride, f, ML.rmse(model.transform(part.filter(F.col("role") == "test")))
+
+    forest_rows = ML.run_parallel([lambda r=r, f=f: forest_cv(r, f) for r, f in pairs])
+    errors.append(_rows(spark, forest_rows, "ride string, fold int, e double").withColumn("model", F.lit("forest")))
+    # Weights per ride from mean CV RMSE: 1 / (rmse + 0.1), normalised within the ride.
+    cv = errors[0].select("ride", "model", "e")
+    for e in errors[1:]:
+        cv = cv.unionByName(e.select("ride", "model", "e"))
+    cv = cv.filter(F.col("e").isNotNull()).groupBy("ride", "model").agg(F.avg("e").alias("cv_rmse"))
+    raw = 1.0 / (F.col("cv_rmse") + F.lit(0.1))
+    weights = cv.withColumn("weight", raw / F.sum(raw).over(Window.partitionBy("ride"))).select(
+        "ride", "model", "cv_rmse", "weight")
+    weights = cut_lineage(weights)
     # Refit on every training row of the ride and blend the scoring rows.
     train = mf.filter(F.col("label").isNotNull())
     score = mf.filter(F.col("label").isNull())
