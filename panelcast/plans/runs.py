@@ -11,6 +11,7 @@ from panelcast.operators.ensemble import (RUN_KEYS, align_runs as align, inverse
                                           inverse_square_weights, pred_col, regression_metrics, weighted_blend)
 from panelcast.operators.windows import ordinal
 from panelcast.plans.common import clean
+from panelcast.session import cut_lineage
 from panelcast.sources.sinks import export_predictions, with_key, write_csv
 from panelcast.sources.tables import read_forecast_runs, read_table, ride_key
 
@@ -160,7 +161,8 @@ def residual_bins(spark: SparkSession, table_dir: str, run: str = "boost_fast",
 def qq_table(spark: SparkSession, table_dir: str, run: str = "boost_fast") -> DataFrame:
     """Sorted residuals against normal quantiles at Filliben's plotting positions, with the
     least-squares line of residual on theoretical quantile repeated on each row."""
-    r = _residuals(spark, table_dir, run)
+    # Count, bucket edges, ranks and the line each read the residuals: materialise them once.
+    r = cut_lineage(_residuals(spark, table_dir, run))
     n = r.count()
     if n == 0:
         return r.select(F.lit(0).cast("bigint").alias("i"), F.lit(0.0).alias("theoretical"),
