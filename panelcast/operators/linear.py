@@ -60,6 +60,12 @@ def moments(df: DataFrame, features: Sequence[str], label: str | None = None) ->
     return _to_moments(d.agg(*_moment_aggs(cols)).first(), cols)
 
 
+def sub_moments(m: Moments, names: Sequence[str]) -> Moments:
+    """Moments of some of the columns over the same rows: the matching means and covariance block."""
+    idx = [m.names.index(c) for c in names]
+    return Moments(list(names), m.n, m.mean[idx], m.cov[np.ix_(idx, idx)])
+
+
 def solve_ridge(m: Moments, alpha: float = 0.0) -> tuple[float, np.ndarray]:
     """(intercept, coefficients) minimising SSE + alpha ||w||^2 with an unpenalised intercept.
 

@@ -432,13 +432,17 @@ def global_forecast(spark: SparkSession, table_dir: str) -> DataFrame:
     columns; plus ride-kind one-hot, calendar parts and countdowns filled with 1440; plus exact-time
     weather), fitted before the last fifth in time and scored on it: mae, rmse, r2 per set."""
     df, sets = global_forecast_frames(spark, table_dir)
-    rows = []
+    # The sets are nested and every column is complete, so one moment pass over the largest set
+    # holds the moments of all three; their test metrics come from one more pass.
+    widest = max(sets.values(), key=len)
+    full = L.moments(df.filter(F.col("role") == "train"), widest, "label")
+    preds, aggs = {}, []
     for k, feats in sets.items():
-        m = L.moments(df.filter(F.col("role") == "train"), feats, "label")
-        b0, w = L.solve_ridge(m, 0.0)
-        r = df.filter(F.col("role") == "test").withColumn("prediction", L.linear_prediction(b0, w, feats)).agg(
-            *ML.metric_aggs()).first()
-        rows += [(int(k), "mae", r["mae"]), (int(k), "rmse", r["rmse"]), (int(k), "r2", r["r2"])]
+        b0, w = L.solve_ridge(L.sub_moments(full, list(feats) + ["label"]), 0.0)
+        preds[f"_p{k}"] = L.linear_prediction(b0, w, feats)
+        aggs += [a.alias(f"{name}_{k}") for a, name in zip(ML.metric_aggs("label", f"_p{k}"), ("n", "mae", "rmse", "r2"))]
+    r = df.filter(F.col("role") == "test").withColumns(preds).agg(*aggs).first()
+    rows = [(int(k), metric, r[f"{metric}_{k}"]) for k in sets for metric in ("mae", "rmse", "r2")]
     return _rows(spark, rows, "feature_set int, metric string, value double")
 
 
