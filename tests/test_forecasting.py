@@ -67,8 +67,9 @@ def test_knn_neighbour_sets_with_outliers_and_small_categories(spark):
     query.loc[1, ["a", "b", "c"]] = train.loc[10, ["a", "b", "c"]].to_list()
     feats = ["a", "b", "c"]
     tdf, qdf = spark.createDataFrame(train), spark.createDataFrame(query)
-    for gap, cat in ((None, None), (2.0, "g")):
-        got = knn_neighbours(tdf, qdf, "id", feats, 9, ["a", "b"], category=cat).toPandas()
+    for gap, cat in ((None, None), (2.0, "g"), (1e6, "g")):
+        got = knn_neighbours(tdf, qdf, "id", feats, 9, ["a", "b"], category=cat,
+                             category_gap=gap if gap else 2.0).toPandas()
         sets = {q: sorted(g.t_key.tolist()) for q, g in got.groupby("q_key")}
         assert sets == _brute_knn(train, query, feats, 9, gap)
 
