@@ -43,8 +43,9 @@ def model_frame(spark: SparkSession, table_dir: str, features=MODEL_FEATURES) ->
     """One row per reading: the feature table's features (averaged over repeated weather rows),
     the label, and nulls filled with training means."""
     ft = feature_table(spark, table_dir)
-    g = ft.groupBy("reading_id", "observed_at", "ride").agg(
-        F.max("label").alias("label"), *[F.avg(F.col(f).cast("double")).alias(f) for f in features])
+    # Read again by the means below and by the time split, position and fold passes of the models.
+    g = cut_lineage(ft.groupBy("reading_id", "observed_at", "ride").agg(
+        F.max("label").alias("label"), *[F.avg(F.col(f).cast("double")).alias(f) for f in features]))
     means = T.fit_means(g.filter(F.col("label").isNotNull()), features)
     return g.fillna({f: (v if v is not None else 0.0) for f, v in means.items()})
 
@@ -408,7 +409,8 @@ def global_forecast_frames(spark: SparkSession, table_dir: str) -> tuple[DataFra
     nulls = readings.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in numeric]).first()
     set1 = [c for c in numeric if nulls[c] == 0]
     roles = with_time_roles(readings.select("reading_id", "observed_at", "label"))
-    df = readings.join(roles.select("reading_id", "role"), "reading_id")
+    # The vocabulary and weather means below each read the rows with their roles: materialise once.
+    df = cut_lineage(readings.join(roles.select("reading_id", "role"), "reading_id"))
     vocab = T.fit_vocabulary(df.filter(F.col("role") == "train"), "ride_kind")
     kinds = T.one_hot(F.col("ride_kind"), vocab, "kind_")
     cal = {k: v for k, v in calendar_columns(F.col("observed_at")).items()
