@@ -54,10 +54,32 @@ def complete_rows(df: DataFrame, cols: Sequence[str]) -> DataFrame:
 
 
 def moments(df: DataFrame, features: Sequence[str], label: str | None = None) -> Moments:
-    """Moments over rows complete in every column."""
+    """Moments over rows complete in every column.
+
+    One pass finds the count and means; a second takes the mean of the vector of centred pairwise
+    products with MLlib's Summarizer, a single aggregate over one vector column, instead of one
+    covariance aggregate per pair.
+    """
+    from pyspark.ml.functions import array_to_vector
+    from pyspark.ml.stat import Summarizer
+
     cols = list(features) + ([label] if label else [])
+    p = len(cols)
     d = complete_rows(df, cols).select([F.col(c).cast("double").alias(c) for c in cols])
-    return _to_moments(d.agg(*_moment_aggs(cols)).first(), cols)
+    first = d.agg(F.count(F.lit(1)).alias("_n"), *[F.avg(c).alias(f"_m{i}") for i, c in enumerate(cols)]).first()
+    n = int(first["_n"])
+    mean = np.array([first[f"_m{i}"] or 0.0 for i in range(p)], dtype=float)
+    if n == 0:
+        return Moments(cols, 0, mean, np.zeros((p, p)))
+    cen = [F.col(c) - F.lit(float(mean[i])) for i, c in enumerate(cols)]
+    pairs = [(i, j) for i in range(p) for j in range(i, p)]
+    vec = array_to_vector(F.array(*cen, *[cen[i] * cen[j] for i, j in pairs]))
+    m = d.select(Summarizer.mean(vec).alias("_v")).first()["_v"].toArray()
+    shift = m[:p]
+    cov = np.zeros((p, p))
+    for k, (i, j) in enumerate(pairs):
+        cov[i, j] = cov[j, i] = m[p + k] - shift[i] * shift[j]
+    return Moments(cols, n, mean, cov)
 
 
 def sub_moments(m: Moments, names: Sequence[str]) -> Moments:
