@@ -7,7 +7,7 @@ import pandas as pd
 from pyspark.sql import functions as F
 
 from panelcast.operators import transforms as T
-from panelcast.operators.knn import inverse_distance_mean, knn_neighbours
+from panelcast.operators.knn import cell_top_k, inverse_distance_mean, knn_neighbours
 from panelcast.plans import forecasting as FC
 
 
@@ -74,6 +74,26 @@ def test_knn_neighbour_sets_with_outliers_and_small_categories(spark):
         assert sets == _brute_knn(train, query, feats, 9, gap)
 
 
+def test_cell_top_k_chunks_both_sides_of_a_hot_cell(spark):
+    rng = np.random.default_rng(3)
+    cells = pd.DataFrame({"t_key": np.arange(300), "t_label": rng.normal(size=300),
+                          "t_x": rng.integers(0, 5, 300).astype(float), "t_y": rng.normal(size=300),
+                          "n_c": rng.choice([0, 1], 300, p=[0.9, 0.1])})
+    probes = pd.DataFrame({"q_key": np.arange(1000, 1090), "q_x": rng.integers(0, 5, 90).astype(float),
+                           "q_y": rng.normal(size=90), "n_c": rng.choice([0, 1, 2], 90)})
+    got = cell_top_k(spark.createDataFrame(probes), spark.createDataFrame(cells), ["n_c"], ["x", "y"], 4,
+                     chunk_rows=16).toPandas()
+    want = set()
+    for _, q in probes.iterrows():
+        c = cells[cells.n_c == q.n_c]
+        d = np.sqrt((c.t_x - q.q_x) ** 2 + (c.t_y - q.q_y) ** 2).to_numpy()
+        order = np.lexsort((c.t_key.to_numpy(), d))[:4]
+        want |= {(q.q_key, k) for k in c.t_key.to_numpy()[order]}
+    # Chunks keep their own best k; the best k of a probe's rows over all chunks is its answer.
+    best = got.sort_values(["q_key", "dist", "t_key"]).groupby("q_key").head(4)
+    assert set(zip(best.q_key, best.t_key)) == want
+
+
 def test_knn_forecast_covers_scoring_rows(spark, sf001):
     got = FC.knn_forecast(spark, sf001)
     frame = FC.knn_frame(spark, sf001)
