@@ -104,7 +104,8 @@ def boosting_curve(spark: SparkSession, table_dir: str, preset: str = "quick") -
 
 def tree_importance(spark: SparkSession, table_dir: str, trees: int = 50, top: int = 5, min_rows: int = 50) -> DataFrame:
     """Impurity importance of a forest fitted per ride (rides with over ``min_rows`` training
-    rows), top ``top`` features per ride. Each ride's fit is distributed; fits run concurrently."""
+    rows), top ``top`` features per ride. Each ride's fit is distributed and reads only its ride's
+    files of a ride-partitioned copy of the frame; fits run concurrently."""
     feats = [f for f in MODEL_FEATURES if f != "is_hot_ride"]
     df = ML.assemble(with_time_roles(model_frame(spark, table_dir)), feats)
     df = store_by_key(df.filter(F.col("label").isNotNull()), "ride")
