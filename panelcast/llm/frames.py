@@ -26,10 +26,12 @@ def table(spark: SparkSession, table_dir: str, name: str) -> DataFrame:
 def stored(df: DataFrame) -> DataFrame:
     """Write ``df`` to the cluster's shared checkpoint folder and return a DataFrame that reads it.
 
-    Later steps, and tasks repeated after a lost executor, then start from the files.
+    Later steps, and tasks repeated after a lost executor, then start from the files. Collecting
+    the JVM's garbage lets Spark remove the shuffle files of the finished step at once.
     """
     path = f"{ensure_checkpoint_dir(df.sparkSession).rstrip('/')}/step-{uuid.uuid4().hex}"
     df.write.parquet(path)
+    df.sparkSession.sparkContext._jvm.System.gc()
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
@@ -46,22 +48,25 @@ def slices(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[pa.Record
 
 
 def annotate(df: DataFrame, column: str, fields: list[T.StructField],
-             make: Callable[[], Callable[[pa.Array], list]], keep: list[str] | None = None) -> DataFrame:
+             make: Callable[[], Callable[..., list]], keep: list[str] | None = None,
+             also: tuple[str, ...] = ()) -> DataFrame:
     """Compute new columns from a text column, batch by batch and without a shuffle.
 
     ``make`` runs once per task and returns a function from an Arrow text array to one array per
-    field. The result has the input's columns (or those in ``keep``) in the struct ``row``, so new
+    field; it also gets the columns named in ``also``. The result has the input's columns (or those in ``keep``) in the struct ``row``, so new
     names never clash with old ones, and the new columns beside it.
     """
     row = F.struct(*[F.col(f"`{c}`") for c in (df.columns if keep is None else keep)]).alias("row")
-    packed = df.select(row, F.col(f"`{column}`").cast("string").alias("text"))
+    packed = df.select(row, F.col(f"`{column}`").cast("string").alias("text"),
+                       *[F.col(f"`{c}`").alias(f"also_{i}") for i, c in enumerate(also)])
     schema = T.StructType([packed.schema["row"], *fields])
     names = schema.names
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         work = make()
         for part in slices(batches, "text"):
-            yield pa.RecordBatch.from_arrays([part.column("row"), *map(as_array, work(part.column("text")))], names)
+            made = work(*part.columns[1:])
+            yield pa.RecordBatch.from_arrays([part.column("row"), *map(as_array, made)], names)
 
     return packed.mapInArrow(run, schema)
 
