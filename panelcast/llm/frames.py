@@ -83,3 +83,36 @@ def lists(values: np.ndarray | pa.Array, first: np.ndarray) -> pa.Array:
 def training_row(id_column, folds: int, held_out: int):
     """True where crc32 of the id, written as text, leaves another remainder than ``held_out``."""
     return F.coalesce(F.pmod(F.crc32(id_column.cast("string").cast("binary")), F.lit(folds)) != held_out, F.lit(True))
+
+
+def tally(df: DataFrame, column: str, keys: Callable[[pa.Array], np.ndarray], most: int = 2_000_000) -> DataFrame:
+    """Count 64-bit keys taken from a text column, as columns ``key`` and ``n``.
+
+    Each task adds up its own counts first and passes them on when it holds ``most`` keys.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        have, held = [], 0
+
+        def counts() -> tuple[np.ndarray, np.ndarray]:
+            key, n = (np.concatenate(x) for x in zip(*have))
+            order = np.argsort(key)
+            key, n = key[order], n[order]
+            start = np.flatnonzero(np.append(True, key[1:] != key[:-1]))
+            return key[start], np.add.reduceat(n, start)
+
+        for part in slices(batches, column):
+            key, n = np.unique(keys(part.column(column)), return_counts=True)
+            if len(key):
+                have.append((key.view(np.int64), n))
+                held += len(key)
+            if held > most:
+                have = [counts()]
+                held = len(have[0][0])
+                if held > most / 2:
+                    yield pa.RecordBatch.from_arrays([pa.array(x) for x in have[0]], ["key", "n"])
+                    have, held = [], 0
+        if have:
+            yield pa.RecordBatch.from_arrays([pa.array(x) for x in counts()], ["key", "n"])
+
+    text = df.select(F.col(f"`{column}`").cast("string").alias(column))
+    return text.mapInArrow(run, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
