@@ -51,12 +51,18 @@ def _power(base: int, n: int) -> np.ndarray:
     return have[:n]
 
 
-def span_hashes(symbols: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
-    """Hash of symbols[start:end] for each pair, over 64-bit symbols."""
-    n = len(symbols)
-    total = np.zeros(n + 1, dtype=np.uint64)
-    np.cumsum(symbols * _power(_BASE, n), out=total[1:])
-    inverse = _power(_INVERSE, n + 1)
+def running_sums(symbols: np.ndarray) -> np.ndarray:
+    """What :func:`span_hashes` takes its hashes from."""
+    total = np.zeros(len(symbols) + 1, dtype=np.uint64)
+    np.cumsum(symbols * _power(_BASE, len(symbols)), out=total[1:])
+    return total
+
+
+def span_hashes(symbols: np.ndarray, start: np.ndarray, end: np.ndarray, total: np.ndarray | None = None) -> np.ndarray:
+    """Hash of symbols[start:end] for each pair, over 64-bit symbols; ``total`` saves computing the sums again."""
+    if total is None:
+        total = running_sums(symbols)
+    inverse = _power(_INVERSE, len(symbols) + 1)
     return mix((total[end] - total[start]) * inverse[start] + (end - start).astype(np.uint64))
 
 
@@ -80,7 +86,8 @@ class Words:
         return np.repeat(np.arange(len(self.first) - 1), self.counts)
 
 
-_BYTE = mix(np.arange(1, 257, dtype=np.uint64))
+#: A 64-bit symbol for each byte.
+BYTE = mix(np.arange(1, 257, dtype=np.uint64))
 
 
 def text_buffer(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -113,7 +120,7 @@ def find_words(texts: pa.Array, inside: np.ndarray = NOT_SPACE, fold: np.ndarray
     ends = word[:n] & ~word[1:]
     ends[cut - 1] = word[cut - 1]
     start, end = np.flatnonzero(begins), np.flatnonzero(ends) + 1
-    hashes = span_hashes(_BYTE[fold][data], start, end)
+    hashes = span_hashes(BYTE[fold][data], start, end)
     return Words(data, hashes, start, end, np.searchsorted(start, offsets))
 
 
