@@ -13,8 +13,9 @@ from panelcast.llm.frames import annotate, lists, stored, table, tally, training
 from panelcast.llm.suffix_tree import fit_suffix_tree
 from panelcast.llm.words import LOWER, find_words
 
-#: So many of the most frequent words go to every task; the counts of all others are joined.
-FREQUENT = 400_000
+#: Words with at least this share of all tokens, a million at most, go to every task; the counts of
+#: all others are joined.
+FREQUENT_SHARE = 1e-6
 END_TOKEN = np.uint64(1)
 
 
@@ -35,8 +36,9 @@ def score_texts(documents: DataFrame, training: DataFrame, doc_id: str = "doc_id
     counts = stored(tally(training, text, tokens))
     total, kinds = counts.agg(F.sum("n"), F.count("*")).first()
     total = total or 0
-    top = counts.orderBy(F.desc("n"), "key").limit(FREQUENT).toPandas().sort_values("key")
-    shared = spark.sparkContext.broadcast((top["key"].to_numpy(), top["n"].to_numpy(), fit_suffix_tree(training, text)))
+    frequent = counts.filter(F.col("n") >= FREQUENT_SHARE * total).toArrow().sort_by("key")
+    shared = spark.sparkContext.broadcast((frequent["key"].to_numpy(), frequent["n"].to_numpy(),
+                                           fit_suffix_tree(training, text)))
 
     def make():
         keys, n, tree = shared.value
