@@ -27,12 +27,15 @@ def stored(df: DataFrame) -> DataFrame:
     """Write ``df`` to the cluster's shared checkpoint folder and return a DataFrame that reads it.
 
     Later steps, and tasks repeated after a lost executor, then start from the files. Collecting
-    the JVM's garbage lets Spark remove the shuffle files of the finished step at once.
+    the JVM's garbage lets Spark remove the shuffle files of finished steps at once.
     """
-    path = f"{ensure_checkpoint_dir(df.sparkSession).rstrip('/')}/step-{uuid.uuid4().hex}"
+    spark = df.sparkSession
+    path = f"{ensure_checkpoint_dir(spark).rstrip('/')}/step-{uuid.uuid4().hex}"
+    spark.sparkContext._jvm.System.gc()
     df.write.parquet(path)
-    df.sparkSession.sparkContext._jvm.System.gc()
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    out = spark.read.schema(df.schema).parquet(path)
+    spark.sparkContext._jvm.System.gc()
+    return out
 
 
 def slices(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:

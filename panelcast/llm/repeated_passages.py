@@ -108,7 +108,7 @@ def remove_repeats(documents: DataFrame, doc_id: str = "doc_id", text: str = "te
     take none from others. Rows that repeat an id are judged one by one; none is earlier than the other.
     """
     texts = documents.select(F.col(f"`{doc_id}`").cast("long").alias("doc_id"), F.col(f"`{text}`").alias("text"))
-    texts = texts.withColumn("digest", F.xxhash64("text"))
+    texts = texts.withColumn("digest", F.pmod(F.xxhash64("text"), F.lit(1 << 16)).cast("int"))   # tells apart rows with one id
     covered = repeated_windows(texts, width)
     fields = [T.StructField("n_words", T.LongType()), T.StructField("n_removed", T.LongType()),
               T.StructField("remaining", T.StringType())]
