@@ -26,16 +26,22 @@ def table(spark: SparkSession, table_dir: str, name: str) -> DataFrame:
 def stored(df: DataFrame) -> DataFrame:
     """Write ``df`` to the cluster's shared checkpoint folder and return a DataFrame that reads it.
 
-    Later steps, and tasks repeated after a lost executor, then start from the files. Collecting
-    the JVM's garbage lets Spark remove the shuffle files of finished steps at once.
+    Later steps, and tasks repeated after a lost executor, then start from the files.
     """
     spark = df.sparkSession
     path = f"{ensure_checkpoint_dir(spark).rstrip('/')}/step-{uuid.uuid4().hex}"
-    spark.sparkContext._jvm.System.gc()
     df.write.parquet(path)
-    out = spark.read.schema(df.schema).parquet(path)
+    free_shuffle_files(spark)
+    return spark.read.schema(df.schema).parquet(path)
+
+
+def free_shuffle_files(spark: SparkSession) -> None:
+    """Have Spark remove the shuffle files of finished steps now, not when the driver's memory fills up.
+
+    Spark removes them once nothing refers to the step, so its listeners must have seen the end first.
+    """
+    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
     spark.sparkContext._jvm.System.gc()
-    return out
 
 
 def slices(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
