@@ -9,45 +9,30 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Texts that mean "no value".
-NULL_TOKENS = ("", "none", "nan", "null", "na", "n/a")
+# Minutes per unit. Whole hours, minutes and seconds may follow each other; a decimal has one unit.
+PARTS = [("h|hour|hours", 60.0), ("m|min|minute|minutes", 1.0), ("s|sec|second|seconds", 1 / 60)]
+DECIMAL_UNITS = {"s": 1 / 60, "m": 1.0, "min": 1.0, "mins": 1.0, "minute": 1.0, "minutes": 1.0,
+                 "h": 60.0, "hour": 60.0, "hours": 60.0, "d": 1440.0}
 
-# H:MM or H:MM:SS clock durations.
-CLOCK_RE = r"^(\d{1,2}):(\d{2})(?::(\d{2}))?$"
-# Integer hour / minute / second parts, optionally ISO-8601 style ("pt1h30m"), optionally spaced.
-HMS_RE = (r"^p?t?(?:(\d+)\s*h(?:ours?)?)?\s*(?:(\d+)\s*m(?:in(?:utes?)?)?)?\s*"
-          r"(?:(\d+)\s*s(?:ec(?:onds?)?)?)?$")
-# A decimal number with a unit of seconds, minutes, hours or days.
-UNIT_RE = r"^(\d+(?:\.\d+)?)\s*(s|sec|secs|m|min|mins|h|hr|d)$"
-# A plain number, possibly signed.
-NUMBER_RE = r"^[+-]?(?:\d+\.?\d*|\.\d+)(?:e[+-]?\d+)?$"
+CLOCK = "^([0-9]{1,2}):([0-9]{2})(:([0-9]{2}))?$"
+WHOLE_PARTS = "^(pt)? *" + " *".join(f"(([0-9]+) *({names}))?" for names, _ in PARTS) + "$"
+DECIMAL = f"^([0-9]+(?:[.][0-9]+)?) *({'|'.join(DECIMAL_UNITS)})$"
+NUMBER = "^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)$"
 
-# Minutes per unit of UNIT_RE.
-UNIT_MINUTES = {"s": 1 / 60.0, "sec": 1 / 60.0, "secs": 1 / 60.0, "m": 1.0, "min": 1.0, "mins": 1.0,
-                "h": 60.0, "hr": 60.0, "d": 1440.0}
 
-
-def _group(s: Column, pattern: str, idx: int) -> Column:
-    """Captured group as a double; empty capture (group absent) gives 0."""
-    g = F.regexp_extract(s, pattern, idx)
-    return F.when(g == "", F.lit(0.0)).otherwise(g.cast("double"))
+def _part(text: Column, pattern: str, group: int) -> Column:
+    """A captured number; 0 where the text lacks it."""
+    return F.coalesce(F.nullif(F.regexp_extract(text, pattern, group), F.lit("")).cast("double"), F.lit(0.0))
 
 
 def duration_minutes(text: Column) -> Column:
-    """Minutes from a duration text; the first matching rule wins, anything else is null."""
+    """Minutes from a duration text: a clock time, whole parts with units, a decimal with a unit or a
+    plain number, whichever fits the whole text first. Anything else is null."""
     s = F.lower(F.regexp_replace(text, r"^\s+|\s+$", ""))
-    clock = _group(s, CLOCK_RE, 1) * 60.0 + _group(s, CLOCK_RE, 2) + _group(s, CLOCK_RE, 3) / 60.0
-    hms_any = (F.regexp_extract(s, HMS_RE, 1) != "") | (F.regexp_extract(s, HMS_RE, 2) != "") | \
-              (F.regexp_extract(s, HMS_RE, 3) != "")
-    hms = _group(s, HMS_RE, 1) * 60.0 + _group(s, HMS_RE, 2) + _group(s, HMS_RE, 3) / 60.0
-    unit = F.regexp_extract(s, UNIT_RE, 2)
-    factor = F.lit(None).cast("double")
-    for name, minutes in UNIT_MINUTES.items():
-        factor = F.when(unit == name, F.lit(minutes)).otherwise(factor)
-    with_unit = F.regexp_extract(s, UNIT_RE, 1).cast("double") * factor
-    return (F.when(s.isNull() | s.isin(*NULL_TOKENS), F.lit(None).cast("double"))
-            .when(s.rlike(CLOCK_RE), clock)
-            .when(s.rlike(HMS_RE) & hms_any, hms)
-            .when(s.rlike(UNIT_RE), with_unit)
-            .when(s.rlike(NUMBER_RE), s.cast("double"))
-            .otherwise(F.lit(None).cast("double")))
+    clock = 60 * _part(s, CLOCK, 1) + _part(s, CLOCK, 2) + _part(s, CLOCK, 4) / 60
+    parts = sum(minutes * _part(s, WHOLE_PARTS, 3 + 3 * i) for i, (_, minutes) in enumerate(PARTS))
+    factor = F.create_map(*[F.lit(x) for pair in DECIMAL_UNITS.items() for x in pair])[F.regexp_extract(s, DECIMAL, 2)]
+    return (F.when(s.rlike(CLOCK), clock)
+            .when(s.rlike(WHOLE_PARTS) & s.rlike("[0-9]"), parts)
+            .when(s.rlike(DECIMAL), _part(s, DECIMAL, 1) * factor)
+            .when(s.rlike(NUMBER), s.cast("double")))

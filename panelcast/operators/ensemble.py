@@ -20,23 +20,20 @@ def align_runs(runs_long: DataFrame, run_names: Sequence[str], keys: Sequence[st
 
     A single hash aggregation by key (partially aggregated map-side) carries, for each run, the
     min and max of its predictions; exact duplicate rows collapse for free, and a run holding two
-    different predictions for one key fails the job when the row is produced.
+    different predictions for one key fails the job, whether or not the other runs predict that key.
     """
     aggs = []
     for r in run_names:
         v = F.when(F.col(run_col) == r, F.col(value))
         aggs += [F.min(v).alias(f"_lo_{r}"), F.max(v).alias(f"_hi_{r}")]
     g = runs_long.filter(F.col(run_col).isin(*run_names)).groupBy(*keys).agg(*aggs)
-    complete = F.lit(True)
+    wanted = F.lit(True)
     for r in run_names:
-        complete = complete & F.col(f"_lo_{r}").isNotNull()
-    g = g.filter(complete)
-    out = []
-    for r in run_names:
-        conflict = F.col(f"_lo_{r}") != F.col(f"_hi_{r}")
-        msg = F.lit(f"run {r} has two different predictions for one key")
-        out.append(F.when(conflict, F.raise_error(msg).cast("double")).otherwise(F.col(f"_lo_{r}")).alias(pred_col(r)))
-    return g.select(*keys, *out)
+        wanted = wanted & F.col(f"_lo_{r}").isNotNull()
+    for r in run_names:                                     # checked first, at incomplete keys too
+        error = F.raise_error(F.lit(f"run {r} has two different predictions for one key")).cast("boolean")
+        wanted = F.when(F.col(f"_lo_{r}") != F.col(f"_hi_{r}"), error).otherwise(wanted)
+    return g.filter(wanted).select(*keys, *[F.col(f"_lo_{r}").alias(pred_col(r)) for r in run_names])
 
 
 def inverse_square_weights(scores: dict[str, float], floor: float) -> dict[str, float]:

@@ -87,12 +87,12 @@ def random_forest(spark: SparkSession, table_dir: str, trees: int = 50, depth: i
     return _report(spark, prepared(spark, table_dir), ML.forest(trees, depth), "random_forest")
 
 
-def gradient_boosting(spark: SparkSession, table_dir: str, preset: str = "quick") -> DataFrame:
+def gradient_boosting(spark: SparkSession, table_dir: str, preset: str = "boosting_100") -> DataFrame:
     """Squared-loss boosted trees with a named preset: train and holdout metrics."""
     return _report(spark, prepared(spark, table_dir), ML.gbt(ML.BOOST_PRESETS[preset]), f"boosting_{preset}")
 
 
-def boosting_curve(spark: SparkSession, table_dir: str, preset: str = "quick") -> DataFrame:
+def boosting_curve(spark: SparkSession, table_dir: str, preset: str = "boosting_100") -> DataFrame:
     """RMSE after each boosting round on the training rows and on the time holdout."""
     df = prepared(spark, table_dir)
     model = ML.gbt(ML.BOOST_PRESETS[preset]).fit(df.filter(F.col("role") == "train"))
@@ -214,7 +214,7 @@ def cross_validate(spark: SparkSession, table_dir: str, folds: int = 5, repeats:
         for metric in ("rmse", "mae", "r2"):
             holdout[(name, metric)] = hm[metric]
     # Tree families: one distributed fit per (repeat, fold) and a refit, run concurrently.
-    makers = {"forest": lambda: ML.forest(20, 6), "boosting": lambda: ML.gbt(ML.BOOST_PRESETS["quick"])}
+    makers = {"forest": lambda: ML.forest(50, 6), "boosting": lambda: ML.gbt(ML.BOOST_PRESETS["boosting_100"])}
 
     def fold_fit(name, r, f):
         model = makers[name]().fit(part.filter(F.col(f"fold{r}") != f))
@@ -309,7 +309,7 @@ def _mean_prediction(models, df: DataFrame) -> DataFrame:
 SEEDS = range(35, 70)
 
 
-def seed_bagging(spark: SparkSession, table_dir: str, preset: str = "quick") -> DataFrame:
+def seed_bagging(spark: SparkSession, table_dir: str, preset: str = "boosting_100") -> DataFrame:
     """Mean prediction of 35 boosted fits (row and column subsampling) that differ only in seed,
     for every scoring reading."""
     df = prepared(spark, table_dir)
@@ -320,7 +320,7 @@ def seed_bagging(spark: SparkSession, table_dir: str, preset: str = "quick") ->
     return out.select("reading_id", "ride", "observed_at", "y_pred")
 
 
-def seed_bagging_holdout(spark: SparkSession, table_dir: str, preset: str = "quick", seeds=SEEDS) -> dict:
+def seed_bagging_holdout(spark: SparkSession, table_dir: str, preset: str = "boosting_100", seeds=SEEDS) -> dict:
     """Holdout check of the bag: its RMSE and each single fit's RMSE on the time holdout."""
     df = prepared(spark, table_dir)
     p = ML.BOOST_PRESETS[preset]
@@ -342,10 +342,9 @@ SCHEDULE_SUBSETS = {
 }
 
 
-def schedule_ensemble(spark: SparkSession, table_dir: str, rounds_divisor: int = 50) -> DataFrame:
+def schedule_ensemble(spark: SparkSession, table_dir: str) -> DataFrame:
     """Mean of 36 boosted fits: the nine (rounds, rate) pairs of the schedule on four feature
-    subsets, predicting every scoring reading. ``rounds_divisor`` shortens every schedule entry
-    (1 runs the full schedule; the default keeps interactive runs to minutes)."""
+    subsets, predicting every scoring reading."""
     base = with_time_roles(model_frame(spark, table_dir))
     df = base
     for name, feats in SCHEDULE_SUBSETS.items():
@@ -355,14 +354,14 @@ def schedule_ensemble(spark: SparkSession, table_dir: str, rounds_divisor: int =
     tasks = []
     for name in SCHEDULE_SUBSETS:
         for rounds, rate in SCHEDULE:
-            preset = ML.BoostPreset(max(1, rounds // rounds_divisor), rate, 5)
+            preset = ML.BoostPreset(rounds, rate, 5)
             tasks.append(lambda n=name, p=preset: ML.gbt(p).setFeaturesCol(f"f_{n}").fit(train))
     models = ML.run_parallel(tasks)
     out = _mean_prediction(models, df.filter(F.col("role") == "score"))
     return out.select("reading_id", "ride", "observed_at", "y_pred")
 
 
-def per_segment_forecast(spark: SparkSession, table_dir: str, preset: str = "quick", seed: int = 42) -> DataFrame:
+def per_segment_forecast(spark: SparkSession, table_dir: str, preset: str = "boosting_100", seed: int = 42) -> DataFrame:
     """One boosted model per countdown segment, each using the countdowns its segment has
     (standardised with training mean and sample std), a seeded 80/20 holdout of its training rows
     ('Validation') and its scoring rows ('Final'), stacked."""

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast.operators.cleaning import LABEL
+from panelcast.operators.profile import exact_quantiles
 from panelcast.operators.splits import (contiguous_fold, expanding_fold_rows, hash_rank_split,
                                         position_split, random_split as seeded_split)
 from panelcast.operators.windows import ordinal, shifted_values, trailing_means
@@ -81,11 +82,11 @@ def random_split(spark: SparkSession, table_dir: str, test_size: float = 0.2, se
 def label_decile_bins(df: DataFrame, label: str = LABEL, out: str = "bin") -> DataFrame:
     """Bin of each row among the label's deciles (right-closed, equal edges merged).
 
-    The nine edges are exact interpolated percentiles from one aggregation; the bin of a value
+    The nine edges are exact interpolated percentiles, found without a single task; the bin of a value
     is the number of distinct edges below it.
     """
-    q = df.agg(F.percentile(label, [i / 10 for i in range(1, 10)]).alias("q")).first()["q"]
-    edges = sorted(set(float(e) for e in q)) if q else []
+    q = exact_quantiles(df, [label], [i / 10 for i in range(1, 10)])[label]
+    edges = sorted({float(e) for e in q if e is not None})
     if not edges:
         return df.withColumn(out, F.lit(0))
     arr = ", ".join(repr(e) for e in edges)

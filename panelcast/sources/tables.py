@@ -1,7 +1,7 @@
 """Declared schemas and readers for the panel tables.
 
-Readers take the folder that holds the tables (one Parquet dataset per table) and read with a
-declared schema, so a drifting file type fails loudly instead of being inferred differently.
+Readers take the folder that holds the tables (one Parquet dataset per table) and return the declared
+columns and types, whatever the spelling of the file's headers.
 Column pruning and filter pushdown reach the Parquet scan because every reader is a plain
 ``spark.read`` followed by lazy projections.
 """
@@ -14,6 +14,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from panelcast.functions.names import normalize_columns
+
 READINGS_SCHEMA = T.StructType([
     T.StructField("reading_id", T.LongType()),
     T.StructField("observed_at", T.TimestampNTZType()),
@@ -84,8 +86,16 @@ def table_path(table_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, table_dir: str, name: str) -> DataFrame:
-    """Read one of the panel tables with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(table_dir, name))
+    """Read one of the panel tables as its declared schema.
+
+    The file's own column names are normalised first. Two columns with one name, or a declared column
+    that is missing, is an error; further columns are left out.
+    """
+    found = normalize_columns(spark.read.parquet(table_path(table_dir, name)))
+    missing = [f.name for f in SCHEMAS[name] if f.name not in found.columns]
+    if missing:
+        raise ValueError(f"table {name} lacks the columns {missing}")
+    return found.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in SCHEMAS[name]])
 
 
 def nan_to_null(c: Column) -> Column:
