@@ -28,11 +28,13 @@ def stored(df: DataFrame) -> DataFrame:
 
     Later steps, and tasks repeated after a lost executor, then start from the files.
     """
-    spark = df.sparkSession
+    spark, schema = df.sparkSession, df.schema
+    free_shuffle_files(spark)
     path = f"{ensure_checkpoint_dir(spark).rstrip('/')}/step-{uuid.uuid4().hex}"
     df.write.parquet(path)
+    del df                                                   # it would keep the step's shuffle files
     free_shuffle_files(spark)
-    return spark.read.schema(df.schema).parquet(path)
+    return spark.read.schema(schema).parquet(path)
 
 
 def free_shuffle_files(spark: SparkSession) -> None:

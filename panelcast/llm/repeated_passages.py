@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from panelcast.llm.frames import annotate, lists, stored, table
+from panelcast.llm.frames import annotate, free_shuffle_files, lists, stored, table
 from panelcast.llm.recompression import window_anchors
 from panelcast.llm.words import find_words, window_hashes, word_counts_per_text
 
@@ -110,6 +110,7 @@ def remove_repeats(documents: DataFrame, doc_id: str = "doc_id", text: str = "te
     texts = documents.select(F.col(f"`{doc_id}`").cast("long").alias("doc_id"), F.col(f"`{text}`").alias("text"))
     texts = texts.withColumn("digest", F.pmod(F.xxhash64("text"), F.lit(1 << 16)).cast("int"))   # tells apart rows with one id
     covered = repeated_windows(texts, width)
+    free_shuffle_files(documents.sparkSession)
     fields = [T.StructField("n_words", T.LongType()), T.StructField("n_removed", T.LongType()),
               T.StructField("remaining", T.StringType())]
     out = annotate(texts.join(covered, ["doc_id", "digest"], "left"), "text", fields,
