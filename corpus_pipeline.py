@@ -23,9 +23,15 @@ def keep_good(spark: SparkSession, documents: DataFrame, table_dir: str) -> Data
 
 
 def drop_near_duplicates(spark: SparkSession, documents: DataFrame, table_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates. Rows without an id stay."""
-    dropped = near_duplicates(documents).filter("not kept").select("doc_id").distinct()
-    return documents.join(dropped, "doc_id", "left_anti")
+    """Keep the document with the smallest id of each group of near duplicates.
+
+    Of rows that share both id and text one stays. Rows without an id all stay.
+    """
+    found = near_duplicates(documents).filter("doc_id is not null").groupBy("doc_id").agg(
+        F.first("kept").alias("kept"), F.count("*").alias("n"))
+    once = documents.join(found.filter("not kept or n > 1"), "doc_id", "left_anti")
+    repeated = documents.join(found.filter("kept and n > 1"), "doc_id", "left_semi")
+    return once.unionByName(repeated.dropDuplicates(["doc_id", "text"]))
 
 
 def drop_contaminated(spark: SparkSession, documents: DataFrame, table_dir: str) -> DataFrame:
