@@ -7,6 +7,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -105,8 +106,23 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, label: str, most: i
 
     rows = annotate(texts.join(F.broadcast(known), "doc_id"), "text", [
         T.StructField("index", T.ArrayType(T.IntegerType())), T.StructField("value", T.ArrayType(T.FloatType()))],
-        lambda: work, keep=["doc_id", "label"]).select("row.*", "index", "value").toArrow().sort_by("doc_id")
-    index, value = (rows[c].combine_chunks() for c in ("index", "value"))
-    first = np.append(0, np.cumsum(index.value_lengths().to_numpy(zero_copy_only=False)))
-    x = Features(index.flatten().to_numpy().astype(np.int64), value.flatten().to_numpy().astype(np.float64), first)
-    return x, rows["label"].to_numpy()
+        lambda: work, keep=["doc_id", "label"]).select("row.*", "index", "value").toArrow()
+    return _in_order(rows)
+
+
+def _in_order(rows: pa.Table) -> tuple[Features, np.ndarray]:
+    """Features and labels in the order of ids. Batches are put in place one by one, which needs no second copy."""
+    order = np.argsort(rows["doc_id"].to_numpy(), kind="stable")
+    size = pc.list_value_length(rows["index"]).to_numpy()
+    first = np.append(0, np.cumsum(size[order]))
+    place = np.empty(len(order), np.int64)
+    place[order] = first[:-1]
+    index, value = np.empty(first[-1], np.int32), np.empty(first[-1], np.float32)
+    done = 0
+    for batch in rows.to_batches():
+        own = slice(done, done + batch.num_rows)
+        ends = np.cumsum(size[own])
+        at = np.arange(ends[-1] if len(ends) else 0) + np.repeat(place[own] - (ends - size[own]), size[own])
+        index[at], value[at] = (batch.column(c).flatten().to_numpy() for c in ("index", "value"))
+        done += batch.num_rows
+    return Features(index, value, first), rows["label"].to_numpy()[order]
