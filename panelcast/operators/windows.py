@@ -49,19 +49,16 @@ def ordinal(df: DataFrame, order_cols: Sequence[str], partition_cols: Sequence[s
     return d.drop("_orn", *names, *[f"_oo{i}" for i in range(len(names))])
 
 
-def _chunked(df: DataFrame, partition_cols: Sequence[str], position: str, reach: int, forward: bool,
-             chunk_rows: int) -> DataFrame:
-    """Cut each partition into chunks of consecutive positions, copying the ``reach`` rows that a
-    neighbouring chunk needs into it, flagged ``_borrowed``."""
-    chunk = F.floor(F.col(position) / chunk_rows)
-    within = F.col(position) - chunk * chunk_rows
-    own = df.withColumn("_chunk", chunk).withColumn("_borrowed", F.lit(False))
-    if forward:
-        near_edge, step = within < reach, -1
-    else:
-        near_edge, step = within >= chunk_rows - reach, 1
-    extra = df.filter(near_edge).withColumn("_chunk", chunk + step).withColumn("_borrowed", F.lit(True))
-    return own.unionByName(extra)
+def _chunked(df: DataFrame, position: str, back: int, ahead: int, chunk_rows: int) -> DataFrame:
+    """Cut each partition into chunks of consecutive positions.
+
+    A row within ``back`` positions of its chunk's end also goes to the next chunk, and one within
+    ``ahead`` positions of the start to the chunk before; such copies are flagged ``_borrowed``.
+    """
+    own = F.floor(F.col(position) / chunk_rows)
+    within = F.col(position) - own * chunk_rows
+    chunks = F.array_compact(F.array(own, F.when(within >= chunk_rows - back, own + 1), F.when(within < ahead, own - 1)))
+    return df.withColumn("_chunk", F.explode(chunks)).withColumn("_borrowed", F.col("_chunk") != own)
 
 
 def shifted_values(df: DataFrame, value: str, offsets: dict[str, int], partition_cols: Sequence[str],
@@ -71,18 +68,8 @@ def shifted_values(df: DataFrame, value: str, offsets: dict[str, int], partition
     Rows are numbered with :func:`ordinal`, cut into chunks of ``chunk_rows`` positions and each
     chunk receives copies of the neighbouring rows it needs, so the window runs per chunk.
     """
-    reach = max(abs(k) for k in offsets.values())
     pos = ordinal(df, order_cols, partition_cols, out="_pos")
-    lags = any(k > 0 for k in offsets.values())
-    leads = any(k < 0 for k in offsets.values())
-    frames = []
-    if lags:
-        frames.append(_chunked(pos, partition_cols, "_pos", reach, False, chunk_rows))
-    if leads:
-        frames.append(_chunked(pos, partition_cols, "_pos", reach, True, chunk_rows))
-    d = frames[0]
-    if len(frames) == 2:
-        d = d.unionByName(frames[1].filter(F.col("_borrowed")))
+    d = _chunked(pos, "_pos", max(0, *offsets.values()), max(0, *[-k for k in offsets.values()]), chunk_rows)
     w = Window.partitionBy(*partition_cols, "_chunk").orderBy("_pos")
     cols = {name: (F.lag(value, k) if k > 0 else F.lead(value, -k)).over(w) for name, k in offsets.items()}
     return d.withColumns(cols).filter(~F.col("_borrowed")).drop("_chunk", "_borrowed", "_pos")
@@ -91,9 +78,8 @@ def shifted_values(df: DataFrame, value: str, offsets: dict[str, int], partition
 def trailing_means(df: DataFrame, value: str, sizes: dict[str, int], partition_cols: Sequence[str],
                    order_cols: Sequence[str], chunk_rows: int = CHUNK_ROWS) -> DataFrame:
     """Mean of the non-null ``value`` over the current row and the k - 1 rows before it."""
-    reach = max(sizes.values()) - 1
     pos = ordinal(df, order_cols, partition_cols, out="_pos")
-    d = _chunked(pos, partition_cols, "_pos", max(reach, 1), False, chunk_rows)
+    d = _chunked(pos, "_pos", max(sizes.values()) - 1, 0, chunk_rows)
     cols = {}
     for name, k in sizes.items():
         w = Window.partitionBy(*partition_cols, "_chunk").orderBy("_pos").rowsBetween(-(k - 1), 0)
