@@ -117,21 +117,29 @@ def test_per_ride_linear_brute_force(spark, sf01):
     assert max(diffs) < 1e-6
 
 
-def test_permutation_importance_zero_coefficient_feature(spark):
+def test_rise_when_shuffled(spark):
+    """A feature without weight changes nothing; one with weight w adds 2 w^2 var(x) to the mean squared error."""
     rng = np.random.default_rng(3)
-    n = 400
-    pdf = pd.DataFrame({"reading_id": np.arange(n), "a": rng.normal(size=n), "b": rng.normal(size=n)})
-    pdf["y"] = 3 * pdf["a"] + rng.normal(scale=0.1, size=n)
-    df = spark.createDataFrame(pdf)
-    m = L.moments(df, ["a", "b"], "y")
-    b0, w = L.solve_ridge(m, 0.0)
-    assert abs(w[1]) < 0.05
+    n = 4000
+    pdf = pd.DataFrame({"id": np.arange(n), "a": rng.normal(size=n), "b": rng.normal(size=n), "flat": 1.0,
+                        "role": np.where(np.arange(n) < n // 2, "train", "test")})
+    noise = rng.normal(scale=0.5, size=n)
+    pdf["y"] = 3 * pdf["a"] + 0.5 * pdf["b"] + noise
+    got = {r.feature: r for r in SC.rise_when_shuffled(spark.createDataFrame(pdf), ["a", "b", "flat"], "y", "id").collect()}
+    assert got["flat"].mean_increase == 0 and got["flat"].std_increase == 0
+    hold = pdf[pdf.role == "test"]
+    base = np.sqrt((noise[n // 2:] ** 2).mean())
+    for f, w in (("a", 3.0), ("b", 0.5)):
+        want = np.sqrt(base ** 2 + 2 * w * w * hold[f].var()) - base
+        assert math.isclose(got[f].mean_increase, want, rel_tol=0.05)
+        assert 0 < got[f].std_increase < 0.1 * want
 
 
 def test_rankings_and_drop_list(spark, sf01):
     cr = SC.consolidated_ranking(spark, sf01).collect()
     assert sorted(r.rank for r in cr) == list(range(1, len(FEATS) + 1))
     assert all(0 <= r.score <= 1 for r in cr)
+    assert min(cr, key=lambda r: r.rank).feature == "current_wait_time"
     ks = SC.keep_score(spark, sf01).collect()
     assert len(ks) == len(FEATS) and all(0 <= r.keep_score <= 1 for r in ks)
     dl = SC.drop_list(spark, sf01).collect()
