@@ -11,6 +11,8 @@ Groups of any size are cut into blocks, and each pair of blocks is compared in a
 
 from __future__ import annotations
 
+from functools import partial
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -22,13 +24,12 @@ from panelcast.llm.frames import annotate, lists, stored, table
 from panelcast.llm.words import LOWER, NOT_SPACE, find_words, mix, span_hashes
 
 SHINGLE = 5
-SIMILARITY_PERCENT = 85
-BAND_ROWS = 6
-BANDS = 28
-COORDINATES = BAND_ROWS * BANDS
-#: Pairs whose sketches agree on a smaller share than this much below the threshold are dropped:
-#: over four standard deviations of the estimate.
-SKETCH_SLACK = 0.13
+COORDINATES = 168
+#: The bands miss a pair right at the threshold with at most this chance.
+BAND_MISS = 1e-5
+#: Pairs whose sketches agree on a smaller share than this many standard deviations of the estimate
+#: below the threshold are dropped.
+SKETCH_DEVIATIONS = 4.7
 BLOCK_DOCUMENTS = 400
 BLOCK_SHINGLES = 400_000
 _EMPTY = np.uint64(2**64 - 1)
@@ -79,6 +80,12 @@ def set_digests(sets: np.ndarray, first: np.ndarray) -> list[np.ndarray]:
     return out
 
 
+def band_rows(percent: int) -> int:
+    """The most coordinates a band may have for pairs of this similarity to meet in some band."""
+    share = percent / 100
+    return max((n for n in range(1, COORDINATES + 1) if (1 - share**n) ** (COORDINATES // n) <= BAND_MISS), default=1)
+
+
 def _sketches() -> object:
     def work(texts: pa.Array) -> list:
         sets, first = shingle_sets(texts)
@@ -107,21 +114,23 @@ def paired_blocks(rows: DataFrame, sizes: DataFrame, key: str, member: str) -> D
         "_own", "_other", "blocks")
 
 
-def _alike(group: dict) -> tuple[np.ndarray, np.ndarray]:
+def _alike(group: dict, percent: int) -> tuple[np.ndarray, np.ndarray]:
     """Pairs of a group whose sketches and sizes allow a link."""
     rows = np.frombuffer(b"".join(group["sketch"]), np.uint8).reshape(-1, COORDINATES)
     n = np.asarray(group["n"])
+    share = percent / 100
+    least = COORDINATES * share - SKETCH_DEVIATIONS * np.sqrt(COORDINATES * share * (1 - share))
     a, b = [], []
     for i in range(len(rows) - 1):
-        same = (rows[i + 1:] == rows[i]).sum(axis=1) >= COORDINATES * (SIMILARITY_PERCENT / 100 - SKETCH_SLACK)
+        same = (rows[i + 1:] == rows[i]).sum(axis=1) >= least
         low, high = np.minimum(n[i], n[i + 1:]), np.maximum(n[i], n[i + 1:])
-        other = np.flatnonzero(same & (100 * low >= SIMILARITY_PERCENT * high)) + i + 1
+        other = np.flatnonzero(same & (100 * low >= percent * high)) + i + 1
         a.append(np.full(len(other), i))
         b.append(other)
     return np.concatenate(a), np.concatenate(b)
 
 
-def _linked(group: dict) -> tuple[np.ndarray, np.ndarray]:
+def _linked(group: dict, percent: int) -> tuple[np.ndarray, np.ndarray]:
     """Pairs of a group whose full sets are similar enough."""
     sizes = np.array([len(x) for x in group["shingles"]])
     of = np.repeat(np.arange(len(sizes)), sizes)
@@ -138,7 +147,7 @@ def _linked(group: dict) -> tuple[np.ndarray, np.ndarray]:
         part[of[low:high], column[low:high] - start] = 1
         common += part @ part.T
     union = sizes[:, None] + sizes - common
-    return np.nonzero(np.triu(100 * common >= SIMILARITY_PERCENT * union, 1))
+    return np.nonzero(np.triu(100 * common >= percent * union, 1))
 
 
 def links_in_groups(groups: DataFrame, find) -> DataFrame:
@@ -167,10 +176,10 @@ def links_in_groups(groups: DataFrame, find) -> DataFrame:
     return groups.select("members").mapInArrow(run, "a long, b long")
 
 
-def near_duplicates(documents: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+def near_duplicates(documents: DataFrame, doc_id: str = "doc_id", text: str = "text", percent: int = 80) -> DataFrame:
     """Number of shingles and component of near duplicates of every document, and whether it is kept.
 
-    Two documents are linked when their intersection holds at least 85 % of their union. A component
+    Two documents are linked when their intersection holds at least ``percent`` % of their union. A component
     is named by its smallest id, which is the document to keep. Documents without words are linked
     with nothing. Rows that share an id count as one document with all of those rows' links; rows
     without an id stay unlinked, without a component, and are kept.
@@ -184,14 +193,15 @@ def near_duplicates(documents: DataFrame, doc_id: str = "doc_id", text: str = "t
     sets = stored(some.groupBy(*same).agg(F.min(F.struct("doc_id", "sketch")).alias("x")).select(
         *same, F.col("x.doc_id").alias("id"), "x.sketch"))
 
+    width = band_rows(percent)
     bands = sets.select("id", F.explode(F.array(*[
-        F.xxhash64(F.lit(i), F.substring("sketch", i * BAND_ROWS + 1, BAND_ROWS)) for i in range(BANDS)])).alias("band"))
+        F.xxhash64(F.lit(i), F.substring("sketch", i * width + 1, width)) for i in range(COORDINATES // width)])).alias("band"))
     sizes = bands.groupBy("band").agg(F.ceil(F.count("*") / BLOCK_DOCUMENTS).alias("blocks"),
                                       F.count("*").alias("size")).filter("size > 1").drop("size")
     met = paired_blocks(bands, sizes, "band", "id").join(
         sets.select("id", F.col("n_shingles").alias("n"), "sketch"), "id")
     met = met.groupBy("band", "pair").agg(F.collect_list(F.struct("id", "n", "sketch")).alias("members"))
-    clusters = stored(components(links_in_groups(met.filter(F.size("members") > 1), _alike)))
+    clusters = stored(components(links_in_groups(met.filter(F.size("members") > 1), partial(_alike, percent=percent))))
 
     chosen = sets.select("id", "n_shingles").join(clusters, "id")
     sizes = chosen.groupBy("component").agg(F.greatest(
@@ -201,7 +211,7 @@ def near_duplicates(documents: DataFrame, doc_id: str = "doc_id", text: str = "t
                     _sets, keep=["id", "component"]).select("row.*", "shingles")
     full = paired_blocks(full, sizes, "component", "id").groupBy("component", "pair").agg(
         F.collect_list(F.struct("id", "shingles")).alias("members"))
-    links = links_in_groups(full.filter(F.size("members") > 1), _linked)
+    links = links_in_groups(full.filter(F.size("members") > 1), partial(_linked, percent=percent))
 
     copies = some.join(sets.select(*same, "id"), same).filter("doc_id != id").select(
         F.col("doc_id").alias("a"), F.col("id").alias("b"))
@@ -213,4 +223,4 @@ def near_duplicates(documents: DataFrame, doc_id: str = "doc_id", text: str = "t
 
 def duplicate_groups(spark: SparkSession, table_dir: str) -> DataFrame:
     """One row per document: size of its shingle set, its group of near duplicates, and whether it stays."""
-    return near_duplicates(table(spark, table_dir, "documents"))
+    return near_duplicates(table(spark, table_dir, "documents"), percent=85)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from panelcast.llm.decontamination import contamination
 from panelcast.llm.language_model import score_texts
-from panelcast.llm.near_duplicates import near_duplicates
+from panelcast.llm.near_duplicates import COORDINATES, band_rows, near_duplicates
 from panelcast.llm.personal_data import mask, personal_data, spans_text
 from panelcast.llm.quality import quality_grades
 from panelcast.llm.repeated_passages import remove_repeats
@@ -80,6 +80,20 @@ def test_near_duplicates(documents, texts):
     assert near_duplicates(documents.limit(0)).count() == 0
 
 
+def test_near_duplicates_down_to_the_given_similarity(spark):
+    rows = []
+    for i in range(40):                                             # 196 shingles; a changed word takes five of them
+        base = words(200, 1000 + i, 10**6).split()
+        near = [f"new{k}" if k % 40 == 20 and k < 40 * (4 + i % 2) else w for k, w in enumerate(base)]
+        rows += [(2 * i, " ".join(base)), (2 * i + 1, " ".join(near))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    for found, gone in ((near_duplicates(docs, percent=85), set()), (near_duplicates(docs), {*range(1, 80, 4)})):
+        assert {r.doc_id for r in found.filter("not kept").collect()} == gone
+    for percent in (75, 80, 85):
+        width = band_rows(percent)
+        assert (1 - (percent / 100) ** width) ** (COORDINATES // width) <= 1e-5
+
+
 def test_repeated_passages(documents, texts):
     split = {i: (t or "").split() for i, t, *_ in texts}
     first = {}
