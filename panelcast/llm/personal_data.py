@@ -22,8 +22,17 @@ PATTERNS = {
     "phone": r"\+[0-9][ ().0-9-]+[0-9]",
 }
 KINDS = list(PATTERNS)
-#: A word with at least four digits may be an identifier that no pattern knows.
-UNKNOWN = r"(?<!\S)(?=(?:[^\s0-9]*+[0-9]){4})\S++"
+#: What may stand between two groups of digits of one number, or nothing.
+_JOINT = r"\)?(?:[ \u00a0]?[-\u2013][ \u00a0]?|[ \u00a0./])?\(?"
+_AT = r"(?:\s?[(\[{<]\s?(?:at|@)\s?[)\]}>]\s?|\s@\s?|@\s)"
+_DOT = r"(?:\.|\s?[(\[{<]\s?(?:dot|\.)\s?[)\]}>]\s?|\sdot\s)"
+#: What may be an identifier that no pattern knows: an address with its signs rewritten, where a bare
+#: "at" needs a dot after it; digit groups with at least four digits; or a word with as many.
+UNKNOWN = (
+    r"(?i)(?<![a-z0-9._%+-])[a-z0-9._%+-]++"
+    rf"(?:{_AT}[a-z0-9-]++(?:{_DOT}[a-z0-9-]++)*+|\sat\s[a-z0-9-]++(?:{_DOT}[a-z0-9-]++)++)"
+    rf"|(?<!\S)(?=[^\s0-9]*+(?<![a-z])[0-9](?:{_JOINT}[0-9]){{3}})[^\s0-9]*+[0-9]++(?:{_JOINT}[0-9]++)*+\S*+"
+    r"|(?<!\S)(?=(?:[^\s0-9]*+[0-9]){4})\S++")
 CONTEXT_CHARS = 40
 #: Turns of scoring; known identifiers that a context needs; and the score from which one counts as found.
 TURNS = 3
@@ -79,6 +88,24 @@ def plain_spans(text: Column) -> Column:
     return F.concat(*[of_kind(order, kind) for order, kind in enumerate(KINDS)])
 
 
+def _blanked(text: Column, spans: Column) -> Column:
+    """The text with a sign that is no part of an identifier for every character of the spans."""
+    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("done"))
+    blank = F.aggregate(F.array_sort(spans), start, lambda a, s: F.struct(F.greatest(a.at, s.end).alias("at"), F.concat(
+        a.done, F.substring(text, a.at + 1, F.greatest(s.start - a.at, F.lit(0))),
+        F.repeat(F.lit("\ufffc"), F.greatest(s.end - F.greatest(a.at, s.start), F.lit(0)))).alias("done")),
+        lambda a: F.concat(a.done, F.substring(text, a.at + 1, F.length(text))))
+    return F.when(F.size(spans) > 0, blank).otherwise(text)
+
+
+def unknown_spans(text: Column, rest: Column, plain: Column) -> Column:
+    """Matches of UNKNOWN outside the plain spans; ``rest`` is the text with these blanked."""
+    apart = F.filter(matches(rest, UNKNOWN), lambda o: ~F.exists(plain, lambda p: (p.start < o.end) & (p.end > o.start)))
+    return F.transform(apart, lambda o: F.struct(
+        o.start.alias("start"), F.lit(None).cast("int").alias("kind"), o.end.alias("end"), o["value"].alias("value"),
+        F.substring(text, o.start - F.length(o.before) + 1, F.length(o.before)).alias("before")))
+
+
 def _context(before: Column) -> Column:
     """The last two words before an identifier, without case and digits; null if there are none."""
     words = F.regexp_extract(F.lower(before), r"(?<!\S)(\S+\s+\S+)\s+$", 1)
@@ -116,11 +143,10 @@ def personal_data(documents: DataFrame, doc_id: str = "doc_id", text: str = "tex
     """
     whole = F.coalesce(F.col(f"`{text}`"), F.lit(""))
     places = documents.select(F.col(f"`{doc_id}`").alias("_id"), F.xxhash64(whole).alias("_digest"), whole.alias("text"))
-    places = places.filter(F.col("text").rlike("[0-9@]")).select(
-        "_id", "_digest", plain_spans(F.col("text")).alias("plain"), matches(F.col("text"), UNKNOWN).alias("other"))
-    other = F.filter("other", lambda o: ~F.exists("plain", lambda p: (p.start < o.end) & (p.end > o.start)))
-    other = F.transform(other, lambda o: F.struct(o.start.alias("start"), F.lit(None).cast("int").alias("kind"),
-                                                  o.end.alias("end"), o["value"].alias("value"), o.before.alias("before")))
+    places = places.filter(F.col("text").rlike(f"[0-9@]|{UNKNOWN}")).select(
+        "_id", "_digest", "text", plain_spans(F.col("text")).alias("plain"))
+    places = places.withColumn("rest", _blanked(F.col("text"), F.col("plain")))
+    other = unknown_spans(F.col("text"), F.col("rest"), F.col("plain"))
     places = stored(places.select("_id", "_digest", F.explode(F.concat("plain", other)).alias("x")).select(
         "_id", "_digest", "x.start", "x.end", "x.kind", "x.value", _context(F.col("x.before")).alias("context")))
     found = vouched_identifiers(places.filter("context is not null"))

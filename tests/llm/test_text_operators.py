@@ -128,6 +128,20 @@ def test_personal_data_by_pattern_and_by_context(spark):
     assert [got[i].s for i in (5, 6, 7)] == ["", "", ""] and got[8].m == "é😀 [EMAIL] 10.0.0.256"
 
 
+def test_personal_data_in_spaced_and_rewritten_notation_is_masked_whole(spark):
+    # Invented people and numbers: both contexts are known from plain cases.
+    rows = [f"The pager number +1 (555) 010-99{i} rings, write to p{i}@mail.example now." for i in range(10, 30)]
+    hidden = ["0171 555 1234", "(555) 010-9990", "0171.555.1234", "01 71 55 51 23", "(0171) 555 - 1235"]
+    rewritten = ["jo.do (at) mail.example", "jo [at] mail [dot] example", "jo at mail dot example"]
+    rows += [f"The pager number {x} rings 10.0.0.1 twice" for x in hidden] + [f"Please write to {x} now" for x in rewritten]
+    rows += ["Please write to us at home now", "In 2023 45 people came"]
+    df = spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")
+    both = F.array_sort(F.concat("plain_spans", "vouched_spans"))
+    got = [r.m for r in personal_data(df).orderBy("doc_id").select(mask(F.col("text"), both).alias("m")).collect()]
+    assert got[20:25] == ["The pager number [PHONE] rings [IP] twice"] * 5
+    assert got[25:28] == ["Please write to [EMAIL] now"] * 3 and got[28:] == rows[28:]
+
+
 def test_url_rules(spark):
     urls = ["http://a.b.org/x/y", "HTTP://B.org/x?q", "b.org/x", None, "x://borg/x", "x://b.org", "x://c.a.b.org/x/yz#f"]
     rules = [("org", "/", "allow"), ("b.org", "/x", "block"), ("a.b.org", "/x/y", "allow"), (None, "/", "block")]
