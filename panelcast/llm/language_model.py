@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from panelcast.llm.frames import annotate, lists, stored, table, tally, training_row
-from panelcast.llm.suffix_tree import fit_suffix_tree
+from panelcast.llm.frames import as_array, lists, stored, table, tally, training_row
+from panelcast.llm.suffix_tree import CHUNK_BYTES, gram_scores, score_chunk
 from panelcast.llm.words import LOWER, find_words
 
 #: Words with at least this share of all tokens, a million at most, go to every task; the counts of
@@ -37,16 +37,19 @@ def score_texts(documents: DataFrame, training: DataFrame, doc_id: str = "doc_id
     total, kinds = counts.agg(F.sum("n"), F.count("*")).first()
     total = total or 0
     frequent = counts.filter(F.col("n") >= FREQUENT_SHARE * total).toArrow().sort_by("key")
-    shared = spark.sparkContext.broadcast((frequent["key"].to_numpy(), frequent["n"].to_numpy(),
-                                           fit_suffix_tree(training, text)))
+    shared = spark.sparkContext.broadcast((frequent["key"].to_numpy(), frequent["n"].to_numpy()))
+    whole = F.col(f"`{text}`").cast("string")
+    size = documents.agg(F.sum(F.octet_length(whole))).first()[0] or 0
+    parts = size // CHUNK_BYTES + 12
+    chunks = documents.select(F.struct(F.col(f"`{doc_id}`")).alias("row"), whole.alias("text"),
+                              F.pmod(F.xxhash64(F.col(f"`{doc_id}`"), whole), F.lit(parts)).cast("long").alias("chunk"))
 
-    def make():
-        keys, n, tree = shared.value
+    def score(texts: pa.Table, answers: pa.Table) -> pa.Table:
+        keys, n = shared.value
         gains = np.append(np.log10(n + 1.0), 0.0)
         keys = np.append(keys, np.int64(2**63 - 1))
-
-        def work(texts: pa.Array) -> list:
-            words = find_words(texts, fold=LOWER)
+        made = []
+        for part, words, scores in score_chunk(texts, answers, parts):
             bounds = words.first + np.arange(len(words.first))          # one more token per text
             token = np.insert(words.hashes, words.first[1:], END_TOKEN).view(np.int64)
             at = np.searchsorted(keys[:-1], token)
@@ -54,14 +57,16 @@ def score_texts(documents: DataFrame, training: DataFrame, doc_id: str = "doc_id
             gain = np.where(known, gains[at], 0.0)
             rare = token[~known]
             runs = np.append(0, np.cumsum(~known))[bounds]
-            return [np.diff(bounds), np.diff(bounds) - np.diff(runs), np.add.reduceat(gain, bounds[:-1]),
-                    tree.score_texts(words), lists(rare, runs)]
-        return work
+            made.append(pa.RecordBatch.from_arrays([part.column("row"), *map(as_array, [
+                np.diff(bounds), np.diff(bounds) - np.diff(runs), np.add.reduceat(gain, bounds[:-1]), scores,
+                lists(rare, runs)])], schema.names))
+        return pa.Table.from_batches(made)
 
-    fields = [T.StructField("n_tokens", T.LongType()), T.StructField("known", T.LongType()),
-              T.StructField("gain", T.DoubleType()), T.StructField("score", T.DoubleType()),
-              T.StructField("rare", T.ArrayType(T.LongType()))]
-    scored = stored(annotate(documents, text, fields, make, keep=[doc_id]).withColumn(
+    schema = T.StructType([chunks.schema["row"], T.StructField("n_tokens", T.LongType()), T.StructField("known", T.LongType()),
+                           T.StructField("gain", T.DoubleType()), T.StructField("score", T.DoubleType()),
+                           T.StructField("rare", T.ArrayType(T.LongType()))])
+    answers = stored(gram_scores(chunks, training, text, parts))
+    scored = stored(chunks.groupBy("chunk").cogroup(answers.groupBy("chunk")).applyInArrow(score, schema).withColumn(
         "place", F.monotonically_increasing_id()))
     rare = scored.select("place", F.explode("rare").alias("key")).join(counts, "key")
     rare = rare.groupBy("place").agg(F.count("*").alias("rare_known"), F.sum(F.log10(F.col("n") + 1)).alias("rare_gain"))

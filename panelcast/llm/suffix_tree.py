@@ -5,6 +5,10 @@ byte in UTF-8. The tree's nodes are contexts: the last bytes before the next one
 when it occurs often enough and when its next-byte distribution diverges from that of the context
 one byte shorter by more than it costs to state. Each distribution is smoothed by the shorter one.
 A text is scored by the longest context that the tree has at each byte.
+
+The tree grows with the texts, so no process holds all of it. Contexts of up to BRANCH bytes go to
+every task; the longer ones are dealt out by their last BRANCH bytes. Texts are dealt out in chunks,
+and each chunk asks each part of the tree once for every distinct byte with context that it holds.
 """
 
 from __future__ import annotations
@@ -16,13 +20,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelcast.llm.frames import stored, tally
+from panelcast.llm.frames import slices, stored, tally
 from panelcast.llm.words import LOWER, Words, find_words
 
-DEPTH = 5
-#: Contexts with a smaller share of all bytes are dropped, so at most 1 / LEAST_SHARE per length stay.
-LEAST_SHARE = 1e-5
+#: The longest context that fits into one integer together with the next byte.
+DEPTH = 7
+BRANCH = 3
+#: Occurrences that a context needs.
+LEAST_COUNT = 50
+CHUNK_BYTES = 16 << 20
 END = 255
+_NEXT = np.uint64(255)
 
 
 def spell(words: Words) -> tuple[np.ndarray, np.ndarray]:
@@ -50,85 +58,137 @@ def contexts(spelled: np.ndarray, depth: int = DEPTH) -> list[np.ndarray]:
     return out
 
 
-def gram_keys(texts: pa.Array) -> np.ndarray:
-    """Each byte with its context packed into one integer, the byte itself lowest."""
-    spelled, _ = spell(find_words(texts, fold=LOWER))
+def gram_keys(words: Words) -> tuple[np.ndarray, np.ndarray]:
+    """Each byte with its context packed into one integer, the byte itself lowest and the one before
+    it highest, and each text's first one."""
+    spelled, first = spell(words)
     key = spelled.astype(np.uint64)
     for k, before in enumerate(contexts(spelled), 1):
-        key |= before.astype(np.uint64) << np.uint64(8 * k)
-    return key
+        key |= before.astype(np.uint64) << np.uint64(64 - 8 * k)
+    return key, first
+
+
+def shortened(key: np.ndarray, size: int) -> np.ndarray:
+    """The same bytes with only the last ``size`` bytes of their contexts."""
+    return key & np.uint64((2**64 - 2 ** (64 - 8 * size)) | 255)
 
 
 @dataclass
-class SuffixTree:
-    """``child[node, code]``: the node of the context lengthened by an earlier byte, or 0;
-    ``score[node, code]``: log10 probability of the next byte. ``code`` numbers the bytes that
-    training texts hold; all others share code 0."""
-
-    code: np.ndarray
-    child: np.ndarray
-    score: np.ndarray
-
-    def score_texts(self, words: Words) -> np.ndarray:
-        """log10 probability of each text."""
-        spelled, first = spell(words)
-        spelled, before_each = self.code[spelled], [self.code[x] for x in contexts(spelled)]
-        node = np.zeros(len(spelled), np.int32)
-        going = np.ones(len(spelled), dtype=bool)
-        for before in before_each:
-            deeper = self.child[node, before]
-            going &= deeper > 0
-            node = np.where(going, deeper, node)
-        return np.add.reduceat(self.score[node, spelled].astype(np.float64), first[:-1]) if len(first) > 1 else np.zeros(0)
-
-
-def fit_suffix_tree(texts: DataFrame, column: str = "text") -> SuffixTree:
-    """Count all bytes with their contexts, keep the contexts that matter and build the tree.
-
-    The driver receives only kept contexts, whose number LEAST_SHARE bounds. Without texts, all
-    bytes are equally likely.
-    """
-    grams = stored(tally(texts, column, gram_keys))
-    total = grams.agg(F.sum("n")).first()[0] or 0
-    levels = grams.select("n", F.col("key").bitwiseAND(255).alias("next"), F.explode(F.array(*[
-        F.struct(F.lit(k).alias("size"), F.shiftright("key", 8).bitwiseAND(256**k - 1).alias("context"))
-        for k in range(DEPTH + 1)])).alias("x")).groupBy("x.size", "x.context", "next").agg(F.sum("n").alias("n"))
-    whole = levels.groupBy("size", "context").agg(F.sum("n").alias("total"), F.count("*").alias("kinds"))
-    levels = stored(levels.join(whole.filter(F.col("total") >= LEAST_SHARE * total), ["size", "context"]))
-    shorter = levels.select((F.col("size") + 1).alias("size"), F.col("context").alias("parent"), "next",
-                            (F.col("n") / F.col("total")).alias("expected"))
-    parent = F.expr("context & (shiftleft(1L, 8 * (size - 1)) - 1)")
-    share = F.col("n") / F.col("total")
-    gain = levels.filter("size > 0").withColumn("parent", parent).join(shorter, ["size", "parent", "next"])
-    gain = gain.groupBy("size", "context").agg(F.sum(F.col("n") * F.ln(share / F.col("expected"))).alias("gain"),
-                                               F.first(F.col("kinds") * F.ln("total") / 2).alias("cost"))
-    kept = levels.join(gain.filter("gain > cost"), ["size", "context"], "left_semi").unionAll(levels.filter("size = 0"))
-    return build_tree(kept.select("size", "context", "next", "n").toPandas().sort_values(["size", "context", "next"]))
-
-
-def build_tree(rows) -> SuffixTree:
-    """Build the tree of contexts given with their next bytes and counts; shorter contexts come first."""
-    nodes = {(0, 0): 0}
-    for size, context in rows[["size", "context"]].drop_duplicates().itertuples(index=False):
-        for k in range(1, size + 1):                       # contexts on the way to a kept one exist too
-            nodes.setdefault((k, context & (256**k - 1)), len(nodes))
-    seen = np.union1d(rows["next"], np.array([c >> (8 * (k - 1)) for k, c in nodes if k], np.int64)).astype(np.int64)
-    code = np.zeros(256, np.uint8)
-    code[seen[:255]] = np.arange(1, len(seen[:255]) + 1)
-    child = np.zeros((len(nodes), len(seen) + 1), np.int32)
-    chance = np.zeros((len(nodes), len(seen) + 1))
-    counts = {key: part for key, part in rows.groupby(["size", "context"])}
-    for (size, context), node in sorted(nodes.items()):
-        n = np.zeros(len(seen) + 1)
-        if (size, context) in counts:
-            part = counts[size, context]
-            n[code[part["next"].to_numpy()]] = part["n"]
-        if size:
-            above = nodes[size - 1, context & (256 ** (size - 1) - 1)]
-            child[above, code[context >> (8 * (size - 1))]] = node
-            prior = chance[above]
-        else:
-            prior = np.full(len(n), 1 / 256)
-        weight = max(1, np.count_nonzero(n))
-        chance[node] = (n + weight * prior) / (n.sum() + weight)
-    return SuffixTree(code, child, np.log10(chance).astype(np.float32))
+class Level:
+    """All contexts of one size: the bytes seen after them with count and share, and of each context
+    its total, its number of next bytes and whether the tree keeps it."""
+
+    size: int
+    grams: np.ndarray
+    n: np.ndarray
+    share: np.ndarray
+    contexts: np.ndarray
+    total: np.ndarray
+    kinds: np.ndarray
+    kept: np.ndarray
+
+
+def grow(key: np.ndarray, n: np.ndarray, sizes: range, above: Level | None = None) -> list[Level]:
+    """The tree's levels for counted grams; ``above`` is the level before the first one."""
+    levels = []
+    for size in sizes if len(key) else ():
+        grams, at = np.unique(shortened(key, size), return_inverse=True)
+        count = np.bincount(at, n)
+        found, start = np.unique(grams & ~_NEXT, return_index=True)
+        kinds = np.diff(np.append(start, len(grams)))
+        total = np.add.reduceat(count, start)
+        share = count / np.repeat(total, kinds)
+        kept = np.ones(len(found), dtype=bool)
+        if above is not None:
+            expected = above.share[np.searchsorted(above.grams, shortened(grams, size - 1))]
+            gain = np.add.reduceat(count * np.log(share / expected), start)
+            kept = (total >= LEAST_COUNT) & (gain > kinds * np.log(total) / 2)
+        above = Level(size, grams, count, share, found, total, kinds, kept)
+        levels.append(above)
+    return levels
+
+
+def chances(levels: list[Level], key: np.ndarray, chance: np.ndarray) -> np.ndarray:
+    """Probability of each gram's next byte, given that by the shorter contexts."""
+    for level in levels:
+        gram = shortened(key, level.size)
+        at = np.minimum(np.searchsorted(level.grams, gram), len(level.grams) - 1)
+        n = np.where(level.grams[at] == gram, level.n[at], 0)
+        at = np.minimum(np.searchsorted(level.contexts, gram & ~_NEXT), len(level.contexts) - 1)
+        known = level.kept[at] & (level.contexts[at] == gram & ~_NEXT)
+        chance = np.where(known, (n + level.kinds[at] * chance) / (level.total[at] + level.kinds[at]), chance)
+    return chance
+
+
+def part_of(key: np.ndarray, parts: int) -> np.ndarray:
+    return (key >> np.uint64(64 - 8 * BRANCH)).astype(np.int64) % parts
+
+
+def distinct(key: np.ndarray) -> np.ndarray:
+    """The different values in order; sorting takes less time and memory here than np.unique's hash table."""
+    key = np.sort(key)
+    return key[np.append(True, key[1:] != key[:-1])]
+
+
+def packed(key: np.ndarray) -> bytes:
+    """All first bytes, then all second ones and so on, which compress well for keys in order."""
+    return key.view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def unpacked(data: bytes) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(8, -1).T).view(np.uint64).ravel()
+
+
+def chunk_grams(texts: pa.Table, parts: int) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct grams of a chunk, ordered by part of the tree, and each part's first one."""
+    held = [distinct(gram_keys(find_words(x.column("text"), fold=LOWER))[0]) for x in slices(texts.to_batches(), "text")]
+    key = distinct(np.concatenate(held))
+    part = part_of(key, parts)
+    order = np.argsort(part, kind="stable")
+    return key[order], np.searchsorted(part[order], np.arange(parts + 1))
+
+
+def gram_scores(chunks: DataFrame, training: DataFrame, column: str, parts: int) -> DataFrame:
+    """For each ``chunk`` of texts and each part of the tree, the log10 probabilities of the chunk's
+    grams there, as 32-bit numbers in the order of :func:`chunk_grams`."""
+    trained = stored(tally(training, column, lambda texts: gram_keys(find_words(texts, fold=LOWER))[0]))
+    short = F.col("key").bitwiseAND(F.lit(-(2 ** (64 - 8 * BRANCH)) | 255))
+    top = trained.groupBy(short.alias("key")).agg(F.sum("n").alias("n")).toArrow()
+    top = grow(top["key"].to_numpy().view(np.uint64), top["n"].to_numpy(), range(BRANCH + 1))
+    shared = chunks.sparkSession.sparkContext.broadcast(top)
+
+    def ask(texts: pa.Table) -> pa.Table:
+        key, first = chunk_grams(texts, parts)
+        some = np.flatnonzero(np.diff(first))
+        return pa.table({"chunk": pa.array(np.full(len(some), texts["chunk"][0].as_py()), pa.int64()), "part": pa.array(some, pa.int64()),
+                         "grams": pa.array([packed(key[first[i]:first[i + 1]]) for i in some], pa.binary())})
+
+    def answer(known: pa.Table, asked: pa.Table) -> pa.Table:
+        top = shared.value
+        levels = grow(known["key"].to_numpy().view(np.uint64), known["n"].to_numpy(), range(BRANCH + 1, DEPTH + 1),
+                      top[-1] if top else None)
+        scores = []
+        for grams in asked["grams"]:
+            key = unpacked(grams.as_py())
+            chance = chances(levels, key, chances(top, key, np.full(len(key), 1 / 256)))
+            scores.append(np.log10(chance).astype(np.float32).tobytes())
+        return pa.table({"chunk": asked["chunk"], "part": asked["part"], "scores": pa.array(scores, pa.binary())})
+
+    asked = chunks.groupBy("chunk").applyInArrow(ask, "chunk long, part long, grams binary")
+    branch = F.shiftrightunsigned("key", 64 - 8 * BRANCH) % parts
+    return trained.withColumn("part", branch).groupBy("part").cogroup(asked.groupBy("part")).applyInArrow(
+        answer, "chunk long, part long, scores binary")
+
+
+def score_chunk(texts: pa.Table, answers: pa.Table, parts: int):
+    """Go through a chunk's texts again; yields record batches with the words and the score of each text."""
+    key, _ = chunk_grams(texts, parts)
+    order = np.argsort(answers["part"].to_numpy())
+    scores = np.frombuffer(b"".join(answers["scores"].take(pa.array(order)).to_pylist()), np.float32)
+    order = np.argsort(key)
+    key, scores = key[order], scores[order]
+    for part in slices(texts.to_batches(), "text"):
+        words = find_words(part.column("text"), fold=LOWER)
+        grams, first = gram_keys(words)
+        grams, at = np.unique(grams, return_inverse=True)
+        yield part, words, np.add.reduceat(scores[np.searchsorted(key, grams)][at].astype(np.float64), first[:-1])

@@ -190,3 +190,12 @@ def test_suffix_tree_prefers_what_it_learnt(spark):
     assert got[55].n_tokens == 81 and got[91].n_tokens == 1 and got[91].score < 0
     assert got[55].score / 81 > got[90].score / 161
     assert score_texts(docs, docs.limit(0)).filter("base_score != 0").count() == 0
+
+
+def test_suffix_tree_learns_rare_and_long_contexts(spark):
+    """In 6 MB of training text, 60 occurrences tell what follows seven bytes."""
+    rows = [words(5000, i, 10**4) for i in range(200)] + [f"xabcdefp w1 yabcdefq {words(5, i)}" for i in range(60)]
+    rows += ["xabcdefp w1 yabcdefq w1 " * 10, "xabcdefq w1 yabcdefp w1 " * 10]
+    docs = spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")
+    got = {r["row"].doc_id: r.score for r in score_texts(docs, docs.filter("doc_id < 260")).collect()}
+    assert got[260] - got[261] > 20
