@@ -129,8 +129,8 @@ def _end_vectors(rows: Rows) -> Rows:
         if row["conv"] != conv:
             conv, need, done = row["conv"], C.END, None
         if row["segment"] != done and tuple(row["end"]) == need:
+            yield {"segment": row["segment"], "end": row["end"], "last": done is None}
             need, done = tuple(row["begin"]), row["segment"]
-            yield {"segment": row["segment"], "end": row["end"]}
 
 
 def _exits(rows: Rows) -> Rows:
@@ -139,7 +139,7 @@ def _exits(rows: Rows) -> Rows:
         after, states = C.trajectory(row["codes"], tuple(row["end"]))[1:], list(range(4))
         for code, vector in zip(row["codes"], after):
             states = [C.step_on(s, code, vector)[2] for s in states]
-        yield {k: row[k] for k in ("conv", "segment", "end", "faults")} | {"exits": states}
+        yield {k: row[k] for k in ("conv", "segment", "end", "last", "faults")} | {"exits": states}
 
 
 def _first_states(rows: Rows) -> Rows:
@@ -147,7 +147,7 @@ def _first_states(rows: Rows) -> Rows:
     for row in rows:
         if row["conv"] != conv:
             conv, state = row["conv"], C.NOTHING
-        yield {k: row[k] for k in ("segment", "end", "faults")} | {"state": state}
+        yield {k: row[k] for k in ("segment", "end", "last", "faults")} | {"state": state}
         state = row["exits"][state]
 
 
@@ -169,11 +169,16 @@ def _traced(rows: Rows) -> Rows:
                     texts.append("" if letter == "I" else text)
             state, cost = last, cost + spent
             audit.append(letters)
+        while row["last"] and C.END[state]:
+            state, cost = C.FITTING[state], cost + C.INSERT_COST
+            roles.append(C.ROLE[state])
+            texts.append("")
+            audit.append("I")
         turns = [t for t in row["turns"] if t is not None]
         illegal = sum(a + b not in IN_ORDER for a, b in zip(row["initials"], row["initials"][1:]))
         yield {"conv": row["conv"], "segment": row["segment"], "first_turn": min(turns, default=None),
                "last_turn": max(turns, default=None), "distinct_turns": len(set(turns)),
-               "ends": row["initials"][0] + row["initials"][-1], "illegal": illegal, "cost": cost, "state": state,
+               "ends": row["initials"][0] + row["initials"][-1], "illegal": illegal, "cost": cost,
                "audit": "".join(audit), "roles": roles, "texts": texts}\
             | {name: row["faults"].count(f) for name, f in (("blank", BLANK), ("duplicate", DUPLICATE), ("truncated", TRUNCATED))}
 
@@ -183,20 +188,10 @@ def _reported(rows: Rows) -> Rows:
     conv, total = object(), None
 
     def finished() -> dict:
-        state = total.pop("state")
-        for letter in C.final_inserts(state):
-            state = C.FITTING[state]
-            add_text(C.ROLE[state], "")
-            total["audit"].append(letter)
-            total["cost"] += C.INSERT_COST
         low, high, turns = (total.pop(k) for k in ("low", "high", "turns"))
         return total | {"gaps": high - low + 1 - turns if turns else 0, "audit": "".join(total["audit"]),
                         "repaired_sha256": total["hash"].hexdigest()}
 
-    def add_text(role: str, text: str) -> None:
-        total["hash"].update(f"{total['separator']}{role}:{text}".encode())
-        total["separator"] = "\n"
-
     for row in rows:
         if total is None or row["conv"] != conv:
             if total is not None:
@@ -210,12 +205,13 @@ def _reported(rows: Rows) -> Rows:
             total["high"] = row["last_turn"]
         if total["last"] and total["last"] + row["ends"][0] not in IN_ORDER:
             total["illegal"] += 1
-        total["last"], total["state"] = row["ends"][1], row["state"]
+        total["last"] = row["ends"][1]
         for name in ("blank", "duplicate", "truncated", "illegal", "cost"):
             total[name] += row[name]
         total["audit"].append(row["audit"])
         for role, text in zip(row["roles"], row["texts"]):
-            add_text(role, text)
+            total["hash"].update(f"{total['separator']}{role}:{text}".encode())
+            total["separator"] = "\n"
     if total is not None:
         yield finished()
 
@@ -247,11 +243,11 @@ def _places(open_segments: DataFrame, conv: T.DataType) -> DataFrame:
         new = {tuple(r.begin) for r in more.select("begin").distinct().collect()} - tried
         run = more if run is None else run.unionAll(more)
     ends = _over_rows(run.repartition("conv").sortWithinPartitions("conv", F.desc("segment")), _end_vectors,
-                      _schema(conv, "segment:long end:ints"))
+                      _schema(conv, "segment:long end:ints last:boolean"))
     exits = _over_rows(codes.join(ends, "segment"), _exits,
-                       _schema(conv, "conv:conv segment:long end:ints faults:string exits:ints"))
+                       _schema(conv, "conv:conv segment:long end:ints last:boolean faults:string exits:ints"))
     return _over_rows(exits.repartition("conv").sortWithinPartitions("conv", "segment"), _first_states,
-                      _schema(conv, "segment:long end:ints faults:string state:int"))
+                      _schema(conv, "segment:long end:ints last:boolean faults:string state:int"))
 
 
 def repaired_segments(turns: DataFrame, conv_id: str = "conv_id", turn: str = "turn", role: str = "role",
@@ -280,20 +276,17 @@ def repaired_segments(turns: DataFrame, conv_id: str = "conv_id", turn: str = "t
               "roles:strings texts:strings")))
     columns = ["conv", "segment", "turns", "initials", "roles", "texts"]
     whole = segments.filter("not open").select(
-        *columns, "faults", F.lit(C.NOTHING).alias("state"), F.array(*[F.lit(c) for c in C.END]).alias("end"))
+        *columns, "faults", F.lit(True).alias("last"), F.lit(C.NOTHING).alias("state"), F.array(*[F.lit(c) for c in C.END]).alias("end"))
     parts = segments.filter("open")
-    parts = parts.select(*columns).join(stored(_places(parts, conv)), "segment").select(*columns, "faults", "state", "end")
+    parts = parts.select(*columns).join(stored(_places(parts, conv)), "segment").select(*columns, "faults", "last", "state", "end")
     made = _schema(conv, "conv:conv segment:long first_turn:long last_turn:long distinct_turns:long ends:string illegal:long "
-                         "cost:long state:int audit:string roles:strings texts:strings blank:long duplicate:long truncated:long")
+                         "cost:long audit:string roles:strings texts:strings blank:long duplicate:long truncated:long")
     return (_over_rows(whole, _traced, made).withColumn("closed", F.lit(True))
             .unionAll(_over_rows(parts, _traced, made).withColumn("closed", F.lit(False))))
 
 
 def repaired_turns(turns: DataFrame, **columns) -> DataFrame:
-    """The turns of every conversation after its repair: ``conv``, ``place`` (to sort by), ``role``, ``text``.
-
-    An assistant or user turn that would have to follow the last one is not added here.
-    """
+    """The turns of every conversation after its repair: ``conv``, ``place`` (to sort by), ``role``, ``text``."""
     return repaired_segments(turns, **columns).select(
         "conv", "segment", F.posexplode(F.arrays_zip("roles", "texts")).alias("i", "turn")).select(
         "conv", F.struct("segment", "i").alias("place"), F.col("turn.roles").alias("role"), F.col("turn.texts").alias("text"))

@@ -94,8 +94,3 @@ def begins(codes: str, ends: list[Vector], base: Vector = END) -> list[Vector]:
             vector = step_back(vector, codes[i])[0]
         out.append(vector)
     return out
-
-
-def final_inserts(state: int) -> str:
-    """The edits that end a conversation which would otherwise stop in ``state``."""
-    return "I" * (END[state] // INSERT_COST)

@@ -72,9 +72,11 @@ def test_cheapest_edits(spark, most_turns):
 
 
 def test_repaired_turns(spark):
-    rows = [(1, 0, "user", "Hello?", ""), (1, 1, "user", "Hi.", ""), (1, 2, "user", "More?", ""), (1, 3, "assistant", " ", "")]
+    rows = [(1, 0, "user", "Hello?", ""), (1, 1, "user", "Hi.", ""), (1, 2, "user", "Hi.", ""), (1, 3, "user", "More?", "")]
     out = repaired_turns(spark.createDataFrame(rows, SCHEMA)).orderBy("place").collect()
-    assert [(r.role, r.text) for r in out] == [("user", "Hello?"), ("assistant", "Hi.")]
+    assert [(r.role, r.text) for r in out] == [("user", "Hello?"), ("assistant", ""), ("user", "Hi."), ("assistant", "More?")]
+    out = repaired_turns(spark.createDataFrame(rows[:1], SCHEMA)).orderBy("place").collect()
+    assert [(r.role, r.text) for r in out] == [("user", "Hello?"), ("assistant", "")]
     assert repair_report(spark.createDataFrame([], SCHEMA)).collect() == []
 
 
