@@ -82,3 +82,15 @@ def store_by_key(df, key: str):
     path = f"{base}/by-{key}-{uuid.uuid4().hex}"
     df.write.partitionBy(key).parquet(path)
     return spark.read.schema(df.schema).parquet(path).select(*df.columns)
+
+
+def store(df):
+    """Write ``df`` as Parquet to the shared checkpoint folder and return a DataFrame that reads it.
+
+    Reads fewer bytes than a checkpoint where later steps need few columns or many passes.
+    """
+    import uuid
+
+    path = f"{ensure_checkpoint_dir(df.sparkSession).rstrip('/')}/rows-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
