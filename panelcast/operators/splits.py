@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelcast.operators.windows import ordinal
+from panelcast.session import cut_lineage
 
 _TWO_53 = float(2 ** 53)
 
@@ -75,3 +76,17 @@ def expanding_fold_rows(df: DataFrame, position: Column, n: Column, k: int, gap:
     role = (F.when((F.col("_pos") >= start) & (F.col("_pos") < end), "test")
             .when(F.col("_pos") < start - gap, "train"))
     return d.withColumn("role", role).filter(F.col("role").isNotNull()).drop("_pos", "_m", "_n")
+
+
+def whole_row_draws(df: DataFrame, key: str, columns: Sequence[str], repeats: int, seed: int) -> DataFrame:
+    """Pair every row with another one, ``repeats`` times, each time by one permutation of all rows.
+
+    Returns the rows with ``_repeat`` and the partner's ``columns`` in the struct ``_donor``. The rows'
+    order by a seeded hash is paired with their order by the whole-number ``key`` in an equi-join.
+    """
+    # Both sides of the join read the numbered rows: materialise them once.
+    rows = cut_lineage(ordinal(df, [key], buckets=[F.floor(F.col(key) / 4096)], out="_pos"))
+    draws = rows.withColumn("_repeat", F.explode(F.sequence(F.lit(1), F.lit(repeats))))
+    draws = draws.withColumn("_u", uniform_hash(F.col(key), seed, F.col("_repeat").cast("string"))).drop("_pos")
+    draws = ordinal(draws, ["_u", key], ["_repeat"], buckets=[F.floor(F.col("_u") * 1024)], out="_pos")
+    return draws.join(rows.select("_pos", F.struct(*columns).alias("_donor")), "_pos").drop("_pos", "_u")

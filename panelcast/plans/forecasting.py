@@ -19,13 +19,14 @@ from panelcast.functions.events import SEGMENT_COUNTDOWNS, null_pattern_segment
 from panelcast.operators import linear as L
 from panelcast.operators import ml as ML
 from panelcast.operators import transforms as T
+from panelcast.operators import trees as R
 from panelcast.operators.cleaning import COUNTDOWNS, LABEL
 from panelcast.operators.joins import enrich_exact
 from panelcast.operators.splits import contiguous_fold, position_split, uniform_hash
 from panelcast.operators.windows import ordinal
 from panelcast.plans.common import clean, with_ride_attributes
 from panelcast.plans.covariates import feature_table
-from panelcast.session import cut_lineage, store_by_key
+from panelcast.session import cut_lineage, store, store_by_key
 from panelcast.sources.sinks import export_predictions, write_partitioned
 from panelcast.sources.tables import read_weather
 
@@ -102,24 +103,31 @@ def boosting_curve(spark: SparkSession, table_dir: str, preset: str = "boosting_
     return _rows(spark, rows, "round int, train_rmse double, holdout_rmse double")
 
 
-def tree_importance(spark: SparkSession, table_dir: str, trees: int = 50, top: int = 5, min_rows: int = 50) -> DataFrame:
-    """Impurity importance of a forest fitted per ride (rides with over ``min_rows`` training
-    rows), top ``top`` features per ride. Each ride's fit is distributed and reads only its ride's
-    files of a ride-partitioned copy of the frame; fits run concurrently."""
+RIDE_FOREST = R.Settings(trees=50, depth=8, sample="bootstrap")
+
+
+def tree_importance(spark: SparkSession, table_dir: str, settings: R.Settings = RIDE_FOREST, top: int = 5,
+                    min_rows: int = 50) -> DataFrame:
+    """Impurity importance of a forest fitted per ride (rides with over ``min_rows`` labelled readings):
+    the ``top`` features of each ride. All rides' forests are grown in the same few jobs."""
     feats = [f for f in MODEL_FEATURES if f != "is_hot_ride"]
-    df = ML.assemble(with_time_roles(model_frame(spark, table_dir)), feats)
-    df = store_by_key(df.filter(F.col("label").isNotNull()), "ride")
-    counts = df.groupBy("ride").count().filter(F.col("count") > min_rows).collect()
-    rides = sorted(r["ride"] for r in counts)
+    df = cut_lineage(model_frame(spark, table_dir).filter(F.col("label").isNotNull()))
+    rides = numbered(df.groupBy("ride").count().filter(F.col("count") > min_rows), ["ride"])
+    binning = R.fit_bins(df, feats, 32)
+    frame = R.binned(df.join(rides, "ride"), binning, "reading_id", "label", F.col("group"))
+    nodes = R.grow_per_group(frame, binning.count, settings).select(
+        F.col("grp").alias("group"), F.explode(F.arrays_zip("feature", "gain")).alias("node"))
+    gains = nodes.filter("node.feature >= 0").groupBy("group", "node.feature").agg(F.sum("node.gain").alias("gain"))
+    names = F.array(*[F.lit(f) for f in feats])
+    w = Window.partitionBy("ride")
+    return (gains.join(rides, "group").select("ride", F.get(names, F.col("feature")).alias("feature"),
+                                              (F.col("gain") / F.sum("gain").over(w)).alias("importance"))
+            .withColumn("rank", F.row_number().over(w.orderBy(F.desc("importance"), "feature"))).filter(F.col("rank") <= top))
 
-    def fit(ride):
-        m = ML.forest(trees, 5).fit(df.filter(F.col("ride") == ride))
-        return [(ride, f, float(v)) for f, v in zip(feats, m.featureImportances.toArray())]
 
-    rows = [r for part in ML.run_parallel([lambda r=r: fit(r) for r in rides]) for r in part]
-    out = _rows(spark, rows, "ride string, feature string, importance double")
-    w = Window.partitionBy("ride").orderBy(F.desc("importance"), "feature")
-    return out.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= top)
+def numbered(groups: DataFrame, keys: list[str]) -> DataFrame:
+    """The keys with a ``group`` number from 0. The table has a row per group, so one window over it is small."""
+    return cut_lineage(groups.select(*keys, (F.row_number().over(Window.orderBy(*keys)) - 1).cast("int").alias("group")))
 
 
 def _linear_frame(spark: SparkSession, table_dir: str) -> tuple[DataFrame, list[str]]:
@@ -619,13 +627,13 @@ def _entity_frame(spark: SparkSession, table_dir: str, min_rows: int, folds: int
 
 
 def entity_forecast_scores(spark: SparkSession, table_dir: str, min_rows: int = 20, folds: int = 3,
-                           trees: int = 20, k: int = 7) -> tuple[DataFrame, DataFrame]:
+                           forest: R.Settings = RIDE_FOREST, k: int = 7) -> tuple[DataFrame, DataFrame]:
     """Per ride: CV RMSE of linear, ridge, forest and kNN models on expanding time folds, their
     inverse-error weights, and the blended forecast of the ride's scoring rows.
 
     Linear members come from per-(ride, fold) moments (one grouped pass); kNN searches neighbours
-    inside the ride (exact, see the kNN operator); forests are distributed fits per ride and fold,
-    submitted concurrently. Returns (weights table, predictions)."""
+    inside the ride (exact, see the kNN operator); the forests of all rides and folds, and those on all
+    of a ride's training rows, are grown together. Returns (weights table, predictions)."""
     from panelcast.operators.knn import inverse_distance_mean, knn_neighbours
     mf, folds_df = _entity_frame(spark, table_dir, min_rows, folds)
     feats = ENTITY_FEATURES
@@ -651,18 +659,21 @@ def entity_forecast_scores(spark: SparkSession, table_dir: str, min_rows: int =
                                                  "q_key")
     errors.append(knn_pred.groupBy("ride", "fold").agg(
         F.sqrt(F.avg((F.col("label") - F.col("y_pred")) ** 2)).alias("e")).withColumn("model", F.lit("knn")))
-    # Forest member: one distributed fit per (ride, fold), each reading only its ride's files.
-    vec = store_by_key(ML.assemble(fr, feats), "ride")
-    pairs = sorted((r["ride"], r["fold"]) for r in scored.collect())
-    rides = sorted({ride for ride, _ in pairs})
-
-    def forest_cv(ride, f):
-        part = vec.filter((F.col("ride") == ride) & (F.col("fold") == f))
-        model = ML.forest(trees, 6).fit(part.filter(F.col("role") == "train"))
-        return ride, f, ML.rmse(model.transform(part.filter(F.col("role") == "test")))
-
-    forest_rows = ML.run_parallel([lambda r=r, f=f: forest_cv(r, f) for r, f in pairs])
-    errors.append(_rows(spark, forest_rows, "ride string, fold int, e double").withColumn("model", F.lit("forest")))
+    # Forest member: fold -1 stands for all training rows, whose forest scores the unlabelled ones.
+    every = mf.select("ride", F.lit(-1).alias("fold"), F.when(F.col("label").isNull(), "test").otherwise("train").alias("role"),
+                      "reading_id", "label", *feats).unionByName(fr.select("ride", "fold", "role", "reading_id", "label", *feats))
+    groups = numbered(every.select("ride", "fold").distinct(), ["ride", "fold"])
+    binning = R.fit_bins(mf, feats, 32)
+    every = every.join(groups, ["ride", "fold"])
+    grown, asked = (R.binned(every.filter(F.col("role") == r), binning, "reading_id", "label", F.col("group"))
+                    for r in ("train", "test"))
+    asked = store(asked)
+    forest_pred = store(R.predict_per_group(R.grow_per_group(store(grown), binning.count, forest), asked)
+                        .join(groups, "group").withColumnRenamed("id", "reading_id"))
+    errors.append(forest_pred.filter("fold >= 0").join(test.select("ride", "fold", "reading_id", "label"),
+                                                       ["ride", "fold", "reading_id"])
+                  .groupBy("ride", "fold").agg(F.sqrt(F.avg((F.col("label") - F.col("y_pred")) ** 2)).alias("e"))
+                  .withColumn("model", F.lit("forest")))
     # Weights per ride from mean CV RMSE: 1 / (rmse + 0.1), normalised within the ride.
     cv = errors[0].select("ride", "model", "e")
     for e in errors[1:]:
@@ -683,15 +694,7 @@ def entity_forecast_scores(spark: SparkSession, table_dir: str, min_rows: int =
     nk = knn_neighbours(train, score, "reading_id", feats, k, feats[:3], category="ride", category_gap=1e12)
     parts.append(inverse_distance_mean(nk).select(F.col("q_key").alias("reading_id"), F.lit("knn").alias("model"),
                                                   "y_pred"))
-    svec = store_by_key(ML.assemble(mf, feats), "ride")
-
-    def forest_full(ride):
-        part = svec.filter(F.col("ride") == ride)
-        model = ML.forest(trees, 6).fit(part.filter(F.col("label").isNotNull()))
-        return model.transform(part.filter(F.col("label").isNull())).select(
-            "reading_id", F.lit("forest").alias("model"), F.col("prediction").alias("y_pred"))
-
-    parts += ML.run_parallel([lambda r=r: forest_full(r) for r in rides])
+    parts.append(forest_pred.filter("fold = -1").select("reading_id", F.lit("forest").alias("model"), "y_pred"))
     preds = parts[0]
     for p_ in parts[1:]:
         preds = preds.unionByName(p_)
