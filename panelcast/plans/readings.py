@@ -13,8 +13,8 @@ from panelcast.functions.events import (flag, load_ratio, nearest_event, null_pa
                                         time_to_next_event, within)
 from panelcast.operators.cleaning import COUNTDOWNS, LABEL, validate_label
 from panelcast.plans.common import clean, with_ride_attributes
-from panelcast.sources.sinks import write_parquet, write_partitioned
-from panelcast.sources.tables import ride_key
+from panelcast.sources.sinks import multi_file_scan, write_parquet, write_partitioned
+from panelcast.sources.tables import READINGS_SCHEMA, nans_to_nulls, ride_key
 
 
 def clean_readings(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -121,3 +121,12 @@ def event_features(spark: SparkSession, table_dir: str) -> DataFrame:
         flag(F.col("downtime") > 0).alias("has_downtime"),
         flag(F.col("is_water_ride")).alias("is_water"),
         load_ratio(F.col("current_wait_time"), F.col("adjust_capacity")).alias("load_ratio"))
+
+
+def import_feed(spark: SparkSession, files: dict[str, str]) -> DataFrame:
+    """Readings from several files with untidy headers and differing columns, as one typed table.
+
+    ``files`` maps a name for ``origin`` to each path, CSV or Parquet. Every row and text comes back
+    unchanged, but empty text and NaN are null; so is the label where a file has none.
+    """
+    return nans_to_nulls(multi_file_scan(spark, files, "origin", READINGS_SCHEMA))
