@@ -7,7 +7,11 @@ from pyspark.sql import functions as F
 
 from panelcast.operators import transforms as T
 from panelcast.operators.cleaning import COUNTDOWNS, LABEL
-from panelcast.plans.common import clean, with_ride_attributes
+from panelcast.operators.encoder import RowEncoder, RowEncoderModel
+from panelcast.plans.common import NUMERIC_READING_COLUMNS, clean, with_ride_attributes
+from panelcast.plans.sequences import time_split
+from panelcast.session import store
+from panelcast.sources.sinks import write_csv, write_parquet
 from panelcast.sources.tables import WEATHER_MEASURES, read_weather
 
 SCALED = ["adjust_capacity", "downtime", "current_wait_time"]
@@ -91,3 +95,27 @@ def weather_pca(spark: SparkSession, table_dir: str, k: int = 3) -> DataFrame:
     w = read_weather(spark, table_dir)
     state = T.fit_pca(w, WEATHER_MEASURES, k)
     return w.select("observed_at", *[c.alias(n) for n, c in T.pca_scores(w, state).items()])
+
+
+def _encoded(spark: SparkSession, table_dir: str) -> tuple[RowEncoderModel, DataFrame]:
+    rows = store(clean(spark, table_dir).join(time_split(spark, table_dir), "reading_id", "left").select(
+        "reading_id", F.coalesce("role", F.lit("score")).alias("role"), *NUMERIC_READING_COLUMNS, "ride"))
+    model = RowEncoder(numbers=NUMERIC_READING_COLUMNS, categories=["ride"]).fit(rows.filter("role = 'train'"))
+    return model, model.transform(rows).select("reading_id", "role", *NUMERIC_READING_COLUMNS, "ride_flags")
+
+
+def encoded_feature_matrix(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Every clean reading as the numbers a model takes: six scaled numbers and a flag for its ride.
+
+    The encoder is fitted on the training period alone and applied alike to training, holdout ('test') and
+    unlabelled ('score') readings.
+    """
+    return _encoded(spark, table_dir)[1]
+
+
+def write_encoded_features(spark: SparkSession, table_dir: str, out_dir: str) -> list[str]:
+    """Write the encoded readings, the names of their inputs in order, and the encoder for later readings."""
+    model, rows = _encoded(spark, table_dir)
+    names = spark.createDataFrame(list(enumerate(model.feature_names())), "place int, feature string")
+    model.write().overwrite().save(f"{out_dir}/encoder")
+    return [write_parquet(rows, f"{out_dir}/rows"), write_csv(names.coalesce(1), f"{out_dir}/names")]
