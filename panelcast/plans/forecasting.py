@@ -78,9 +78,20 @@ def _report(spark: SparkSession, df: DataFrame, estimator, name: str) -> DataFra
     return a.unionByName(b).select("model", "split", "n", "mae", "rmse", "r2")
 
 
-def decision_tree(spark: SparkSession, table_dir: str, depth: int = 10) -> DataFrame:
-    """Regression tree with a depth cap: train and holdout metrics beside the training mean's."""
-    return _report(spark, prepared(spark, table_dir), ML.tree(depth), "decision_tree")
+def decision_tree(spark: SparkSession, table_dir: str, most_leaves: int = 1450) -> DataFrame:
+    """Errors of a regression tree of at most ``most_leaves`` leaves on training and holdout readings,
+    beside those of the training mean. The split that lowers the squared error most is always made next."""
+    df = cut_lineage(with_time_roles(model_frame(spark, table_dir)).filter("role <> 'score'"))
+    train = df.filter("role = 'train'")
+    binning = R.fit_bins(train, MODEL_FEATURES)
+    frame = store(R.binned(df, binning, "reading_id", "label", (F.col("role") == "test").cast("int")))
+    tree = R.grow_on_spark(frame.filter("group = 0"), 1, binning.count, R.Settings(trees=1, depth=40, most_leaves=most_leaves))
+    mean = train.agg(F.avg("label")).first()[0]
+    split = F.when(F.col("group") == 1, "test").otherwise("train").alias("split")
+    made = R.predict_on_spark(frame.withColumn("group", F.lit(0)), tree).select("id", "y", F.col("y_pred").alias("tree"))
+    scored = frame.select("id", split).join(made, "id").select("split", F.col("y").alias("label"), F.explode(F.create_map(
+        F.lit("decision_tree"), "tree", F.lit("training_mean"), F.lit(mean))).alias("model", "prediction"))
+    return scored.groupBy("model", "split").agg(*ML.metric_aggs()).select("model", "split", "n", "mae", "rmse", "r2")
 
 
 def random_forest(spark: SparkSession, table_dir: str, trees: int = 50, depth: int = 8) -> DataFrame:
@@ -300,43 +311,39 @@ def grid_search(spark: SparkSession, table_dir: str, folds: int = 5, forest_tree
                  "family string, params string, cv_rmse_mean double, cv_rmse_std double, best boolean")
 
 
-def _bag(df: DataFrame, train_role: list[str], seeds, preset: ML.BoostPreset):
-    train = df.filter(F.col("role").isin(*train_role))
-    return ML.run_parallel([lambda s=s: ML.gbt(preset, seed=s).fit(train) for s in seeds])
+#: 35 models that differ only in their seeds; each tree sees nine tenths of the rows, each split most inputs.
+BAG = R.Settings(trees=35, depth=5, sample=0.9, inputs=0.7, seed=35)
 
 
-def _mean_prediction(models, df: DataFrame) -> DataFrame:
-    out = df
-    cols = []
-    for i, m in enumerate(models):
-        out = m.setPredictionCol(f"_p{i}").transform(out)
-        cols.append(F.col(f"_p{i}"))
-    return out.withColumn("y_pred", sum(cols) / float(len(cols)))
+def _bag(spark: SparkSession, table_dir: str, train_roles: list[str], rounds: int, rate: float,
+         settings: R.Settings) -> tuple[R.Boosted, R.Binning, DataFrame]:
+    df = cut_lineage(with_time_roles(model_frame(spark, table_dir)))
+    train = df.filter(F.col("role").isin(train_roles))
+    binning = R.fit_bins(train, MODEL_FEATURES, 32)
+    frame = store(R.binned(train, binning, "reading_id", "label"))
+    return R.boost_on_spark(frame, binning.count, rounds, rate, settings), binning, df
 
 
-SEEDS = range(35, 70)
+def seed_bagging(spark: SparkSession, table_dir: str, rounds: int = 40, rate: float = 0.15,
+                 settings: R.Settings = BAG) -> DataFrame:
+    """Mean prediction of 35 boosted models that differ only in their random samples, for every
+    unlabelled reading. All models are trained in the same passes over the labelled ones."""
+    model, binning, df = _bag(spark, table_dir, ["train", "test"], rounds, rate, settings)
+    score = df.filter(F.col("role") == "score")
+    made = R.predict_on_spark(R.binned(score, binning, "reading_id", "label"), model)
+    return score.join(made.select(F.col("id").alias("reading_id"), "y_pred"), "reading_id").select(
+        "reading_id", "ride", "observed_at", "y_pred")
 
 
-def seed_bagging(spark: SparkSession, table_dir: str, preset: str = "boosting_100") -> DataFrame:
-    """Mean prediction of 35 boosted fits (row and column subsampling) that differ only in seed,
-    for every scoring reading."""
-    df = prepared(spark, table_dir)
-    p = ML.BOOST_PRESETS[preset]
-    p = ML.BoostPreset(p.rounds, p.rate, p.depth, 0.9, "0.7")
-    models = _bag(df, ["train", "test"], SEEDS, p)
-    out = _mean_prediction(models, df.filter(F.col("role") == "score"))
-    return out.select("reading_id", "ride", "observed_at", "y_pred")
-
-
-def seed_bagging_holdout(spark: SparkSession, table_dir: str, preset: str = "boosting_100", seeds=SEEDS) -> dict:
-    """Holdout check of the bag: its RMSE and each single fit's RMSE on the time holdout."""
-    df = prepared(spark, table_dir)
-    p = ML.BOOST_PRESETS[preset]
-    p = ML.BoostPreset(p.rounds, p.rate, p.depth, 0.9, "0.7")
-    models = _bag(df, ["train"], seeds, p)
-    hold = _mean_prediction(models, df.filter(F.col("role") == "test"))
-    singles = [ML.rmse(hold, pred=f"_p{i}") for i in range(len(models))]
-    return {"bag": ML.rmse(hold, pred="y_pred"), "singles": singles}
+def seed_bagging_holdout(spark: SparkSession, table_dir: str, rounds: int = 40, rate: float = 0.15,
+                         settings: R.Settings = BAG) -> dict:
+    """RMSE on the time holdout of the mean of all models and of each model, fitted on the rest."""
+    model, binning, df = _bag(spark, table_dir, ["train"], rounds, rate, settings)
+    made = R.predict_on_spark(R.binned(df.filter("role = 'test'"), binning, "reading_id", "label"), model, each=True)
+    every = F.concat("y_pred", F.array(F.aggregate("y_pred", F.lit(0.0), lambda a, v: a + v) / F.size("y_pred")))
+    errors = made.select("y", F.posexplode(every).alias("model", "p")).groupBy("model").agg(
+        F.sqrt(F.avg((F.col("p") - F.col("y")) ** 2)).alias("rmse")).orderBy("model").collect()
+    return {"bag": errors[-1].rmse, "singles": [r.rmse for r in errors[:-1]]}
 
 
 # The learning-rate schedule: nine (rounds, rate) pairs.

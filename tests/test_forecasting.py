@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import functions as F
@@ -115,7 +117,8 @@ def test_per_segment_forecast_beats_segment_mean(spark, sf001):
 
 
 def test_seed_bag_no_worse_than_median_single_fit(spark, sf001):
-    res = FC.seed_bagging_holdout(spark, sf001, seeds=range(35, 42))
+    res = FC.seed_bagging_holdout(spark, sf001, rounds=12, rate=0.3, settings=replace(FC.BAG, depth=3))
+    assert len(set(res["singles"])) == 35
     assert res["bag"] <= float(np.median(res["singles"])) + 1e-9
 
 

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from panelcast.operators import trees as R
-from panelcast.plans import forecasting, tree_models
+from panelcast.plans import forecasting, reports, tree_models
 
 
 def test_explained_inputs(spark, sf001, tmp_path, monkeypatch):
@@ -70,3 +70,22 @@ def test_importance_per_ride(spark, sf001):
         assert [r["rank"] for r in own] == list(range(1, len(own) + 1)) and shares == sorted(shares, reverse=True)
         assert 0 < sum(shares) <= 1 + 1e-9 and len(own) <= 5
     assert rides
+
+
+def test_capped_tree_beats_the_mean(spark, sf001):
+    rows = {(r.model, r.split): r for r in forecasting.decision_tree(spark, sf001, most_leaves=20).collect()}
+    assert len(rows) == 4 and rows["decision_tree", "train"].r2 > 0.5
+    for split in ("train", "test"):
+        assert rows["decision_tree", split].rmse < rows["training_mean", split].rmse
+        assert rows["decision_tree", split].n == rows["training_mean", split].n > 0
+    assert abs(rows["training_mean", "train"].r2) < 1e-9
+
+
+def test_ablation_ranks_every_encoding(spark, sf001):
+    rows = reports.feature_set_ablation(spark, sf001, forest=R.Settings(trees=4, depth=4, sample="bootstrap")).toPandas()
+    labels = tree_models.labelled_readings(spark, sf001).agg(F.stddev_pop("label")).first()[0]
+    assert len(rows) == 16 and (rows.cv_rmse[rows.family == "forest"] < labels).all()
+    for _, family in rows.groupby("family"):
+        assert sorted(family.family_rank) == list(range(1, 9))
+        assert family.sort_values("family_rank").cv_rmse.is_monotonic_increasing
+    assert (rows.groupby("feature_set").cv_rmse.mean() - rows.groupby("feature_set").mean_rmse.first()).abs().max() < 1e-9
