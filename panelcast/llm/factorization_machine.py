@@ -36,15 +36,50 @@ class FactorizationMachine:
         return 1 / (1 + np.exp(-np.clip(self.margins(x), -30, 30)))
 
 
+def pair_relevance(x: Features, y: np.ndarray, size: int, least_chi2: float, most_terms: int = 2048,
+                   block: int = 1024) -> np.ndarray:
+    """For each feature, how strongly its best pair goes with the label where both features alone tell much less.
+
+    The ``most_terms`` most frequent features are paired; the count bounds the memory of the fit. A pair
+    needs a chi-square of twice ``least_chi2``, as there are many, and one and a half times the
+    correlation of either feature, or it says nothing that they don't.
+    """
+    seen = np.bincount(x.index, minlength=size)
+    chosen = np.argsort(-seen, kind="stable")[:most_terms]
+    chosen = chosen[seen[chosen] > 0]
+    place = np.full(size, -1)
+    place[chosen] = np.arange(len(chosen))
+    both, toxic = (np.zeros((len(chosen), len(chosen)), np.float32) for _ in range(2))
+    for start in range(0, len(y), block):
+        rows = np.arange(start, min(start + block, len(y)))
+        part = x.take(rows)
+        known = place[part.index] >= 0
+        present = np.zeros((len(rows), len(chosen)), np.float32)
+        present[part.row[known], place[part.index[known]]] = 1
+        both += present.T @ present
+        positive = present[y[rows] == 1]
+        toxic += positive.T @ positive
+    n, positive = len(y), y.sum()
+    spread = np.maximum(both * (n - both) * float(positive * (n - positive)), 1)
+    phi = np.abs(n * toxic - both * positive) / np.sqrt(spread)
+    single = np.diag(phi).copy()
+    phi[(n * phi**2 < 2 * least_chi2) | (phi < 1.5 * np.maximum(single[:, None], single))] = 0
+    out = np.zeros(size)
+    out[chosen] = phi.max(axis=1, initial=0)
+    return out
+
+
 def relevance(x: Features, y: np.ndarray, size: int, least_chi2: float) -> np.ndarray:
-    """Correlation of each feature's presence with the label, without sign and as a share of the
-    strongest; 0 where chance explains it."""
+    """Correlation of each feature's presence with the label, alone or in its best pair, without sign
+    and as a share of the strongest; 0 where chance explains it."""
     n, positive = len(y), y.sum()
     seen = np.bincount(x.index, minlength=size)
     both = np.bincount(x.index, y[x.row], minlength=size)
     spread = np.maximum(seen * (n - seen) * positive * (n - positive), 1)
     phi = (n * both - seen * positive) / np.sqrt(spread)
-    return np.where(n * phi**2 >= least_chi2, np.abs(phi) / max(np.abs(phi).max(), 1e-9), 0.0)
+    alone = np.where(n * phi**2 >= least_chi2, np.abs(phi), 0.0)
+    found = np.maximum(alone, pair_relevance(x, y, size, least_chi2))
+    return found / max(found.max(), 1e-9)
 
 
 def fit(x: Features, y: np.ndarray, size: int, rank: int = 4, turns: int = 30, rate: float = 1.0,

@@ -136,7 +136,7 @@ def vouched_identifiers(links: DataFrame) -> DataFrame:
 
 
 def personal_data(documents: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """Add ``plain_spans`` and ``vouched_spans`` to the documents, which keep their other columns.
+    """Find the personal data of every document: its columns in ``row``, then ``plain_spans`` and ``vouched_spans``.
 
     Spans are structs of start, kind (a position in KINDS) and end, in characters, end exclusive. A null
     text is empty. Documents without an id get plain spans only.
@@ -154,9 +154,11 @@ def personal_data(documents: DataFrame, doc_id: str = "doc_id", text: str = "tex
         F.array_sort(F.collect_set(F.struct("start", "kind", "end"))).alias("vouched_spans"))
 
     plain = F.transform(plain_spans(whole), lambda m: F.struct(m.start.alias("start"), m.kind.alias("kind"), m.end.alias("end")))
-    out = documents.withColumns({"plain_spans": F.array_sort(plain), "_id": F.col(f"`{doc_id}`"), "_digest": F.xxhash64(whole)})
-    out = out.join(stored(added), ["_id", "_digest"], "left").drop("_id", "_digest")
-    return out.withColumn("vouched_spans", F.coalesce("vouched_spans", F.array().cast(out.schema["plain_spans"].dataType)))
+    row = F.struct(*[F.col(f"`{c}`") for c in documents.columns])
+    out = documents.select(row.alias("row"), F.array_sort(plain).alias("plain_spans"), F.col(f"`{doc_id}`").alias("_id"),
+                           F.xxhash64(whole).alias("_digest")).join(stored(added), ["_id", "_digest"], "left")
+    nothing = F.array().cast(out.schema["plain_spans"].dataType)
+    return out.select("row", "plain_spans", F.coalesce("vouched_spans", nothing).alias("vouched_spans"))
 
 
 def spans_text(spans: Column) -> Column:
@@ -182,5 +184,5 @@ def personal_spans(spark: SparkSession, table_dir: str) -> DataFrame:
     counts = [F.size(F.array_remove(F.transform("plain_spans", lambda s: s.kind == F.lit(k)), False)).cast("long").alias(
         f"n_{name}") for k, name in enumerate(KINDS)]
     both = F.array_sort(F.concat("plain_spans", "vouched_spans"))
-    return out.select("doc_id", *counts, F.sha2(spans_text(F.col("plain_spans")), 256).alias("base_sha256"),
+    return out.select("row.doc_id", *counts, F.sha2(spans_text(F.col("plain_spans")), 256).alias("base_sha256"),
                       spans_text(both).alias("spans"))

@@ -122,7 +122,7 @@ def test_personal_data_by_pattern_and_by_context(spark):
     rows += ["Call the pager number 5550-1234 now.", "Page 5550-9999 of the book", None, "", "é😀 me@mail.example 10.0.0.256"]
     df = spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")
     both = F.array_sort(F.concat("plain_spans", "vouched_spans"))
-    got = {r.doc_id: r for r in personal_data(df).select("doc_id", spans_text(both).alias("s"), mask(F.col("text"), both).alias("m")).collect()}
+    got = {r.doc_id: r for r in personal_data(df).select("row.doc_id", spans_text(both).alias("s"), mask(F.col("row.text"), both).alias("m")).collect()}
     assert got[0].s == "phone:22:39" and got[0].m == "Call the pager number [PHONE] now."
     assert got[4].m == "Call the pager number [PHONE] now."
     assert [got[i].s for i in (5, 6, 7)] == ["", "", ""] and got[8].m == "é😀 [EMAIL] 10.0.0.256"
@@ -137,11 +137,21 @@ def test_personal_data_in_spaced_and_rewritten_notation_is_masked_whole(spark):
     rows += ["Please write to us at home now", "In 2023 45 people came"]
     df = spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")
     both = F.array_sort(F.concat("plain_spans", "vouched_spans"))
-    got = [r.m for r in personal_data(df).orderBy("doc_id").select(mask(F.col("text"), both).alias("m")).collect()]
+    got = [r.m for r in personal_data(df).orderBy("row.doc_id").select(mask(F.col("row.text"), both).alias("m")).collect()]
     assert got[20:25] == ["The pager number [PHONE] rings [IP] twice"] * 5
     assert got[25:28] == ["Please write to [EMAIL] now"] * 3 and got[28:] == rows[28:]
 
 
+def test_personal_data_beside_clashing_columns(spark):
+    """Columns named like the operator's own come back as they were. All identifiers are made up."""
+    rows = [(i, f"The pager number +1 (555) 010-99{i} rings.", "a", 1, "b", "c") for i in range(10, 20)]
+    rows += [(20, "The pager number 5550-1234 rings.", "a", 1, "b", "c"), (21, None, None, None, None, None)]
+    df = spark.createDataFrame(rows, "doc_id long, text string, plain_spans string, vouched_spans int, _id string, _digest string")
+    got = {r["row"].doc_id: r for r in personal_data(df).collect()}
+    assert sorted(tuple(r["row"]) for r in got.values()) == sorted(rows)
+    assert len(got[10].plain_spans) == 1 and len(got[20].vouched_spans) == 1 and got[21].plain_spans == []
+
+
 def test_url_rules(spark):
     urls = ["http://a.b.org/x/y", "HTTP://B.org/x?q", "b.org/x", None, "x://borg/x", "x://b.org", "x://c.a.b.org/x/yz#f"]
     rules = [("org", "/", "allow"), ("b.org", "/x", "block"), ("a.b.org", "/x/y", "allow"), (None, "/", "block")]
@@ -184,6 +194,19 @@ def test_classifiers_on_held_out_rows(spark):
     assert np.mean([got[i].kept == (i % 3 == 2) for i in range(600, 900)]) > 0.95 and not got[1000].kept
 
 
+def test_toxicity_of_a_pair_whose_terms_are_harmless_alone(spark):
+    """Made-up words: zorb and flim are as common in clean texts as in toxic ones; only their pair tells."""
+    random = np.random.default_rng(3)
+    have = random.integers(0, 2, (2400, 2)).astype(bool)
+    toxic = have[:, 0] == have[:, 1]                                # texts with neither keep both words neutral
+    rows = [(i, " ".join([words(30, i, 60), *np.array(["zorb", "flim"])[have[i]]])) for i in range(2400)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    labels = spark.createDataFrame([(i, int(toxic[i])) for i in range(1600)], "doc_id long, toxic int")
+    score = np.array([r.score for r in toxicity(docs, labels).orderBy("row.doc_id").collect()])[1600:]
+    held = toxic[1600:]
+    assert (score[held][:, None] > score[~held]).mean() > 0.9
+
+
 def test_suffix_tree_prefers_what_it_learnt(spark):
     docs = spark.createDataFrame([(i, words(80, i, 30)) for i in range(60)] + [(90, "qzx jkv " * 80), (91, None)], "doc_id long, text string")
     got = {r["row"].doc_id: r for r in score_texts(docs, docs.filter("doc_id < 50")).collect()}
