@@ -40,12 +40,12 @@ def drop_contaminated(spark: SparkSession, documents: DataFrame, table_dir: str)
 
 
 def mask_personal_data(spark: SparkSession, documents: DataFrame, table_dir: str) -> DataFrame:
-    """Replace personal data by its kind in brackets, and count the characters anew."""
+    """Replace personal data by its kind in brackets, and count the characters anew; null texts stay null."""
     spans = F.array_sort(F.concat("plain_spans", "vouched_spans"))
-    masked = personal_data(documents).withColumn("text", mask(F.col("text"), spans))
+    row = F.col("row").withField("text", mask(F.col("row.text"), spans))
     if "n_chars" in documents.columns:
-        masked = masked.withColumn("n_chars", F.length("text").cast(documents.schema["n_chars"].dataType))
-    return masked.select(*documents.columns)
+        row = row.withField("n_chars", F.length(mask(F.col("row.text"), spans)).cast(documents.schema["n_chars"].dataType))
+    return personal_data(documents).select(row.alias("row")).select("row.*")
 
 
 def encode(spark: SparkSession, documents: DataFrame, table_dir: str) -> DataFrame:
