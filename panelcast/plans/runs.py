@@ -33,6 +33,18 @@ def align_runs(spark: SparkSession, table_dir: str) -> DataFrame:
     return align(_runs(spark, table_dir), run_names(spark, table_dir))
 
 
+def without_conflicts(runs: DataFrame) -> DataFrame:
+    """The same runs, once no run is found to hold two different predictions for one key, of whichever split.
+
+    Checked in a pass of its own: a later filter by split would otherwise hide conflicts in the rest.
+    """
+    first = runs.groupBy("run_name", *RUN_KEYS).agg(F.min("y_pred").alias("low"), F.max("y_pred").alias("high")).filter(
+        "low <> high").first()
+    if first is not None:
+        raise ValueError(f"run {first.run_name} has two different predictions for {first.attraction} at {first.observed_at}")
+    return runs
+
+
 def blend_saved_runs(spark: SparkSession, table_dir: str, floor: float = ERROR_FLOOR) -> DataFrame:
     """Validation keys blended with global weights proportional to 1 / (reported RMSE - floor)^2.
 
@@ -42,7 +54,7 @@ def blend_saved_runs(spark: SparkSession, table_dir: str, floor: float = ERROR_F
     scores = {r.run_name: r.reported_rmse for r in
               read_table(spark, table_dir, "run_scores").select("run_name", "reported_rmse").collect()}
     weights = inverse_square_weights(scores, floor)
-    runs = _runs(spark, table_dir).filter(F.col("split_key") == "Validation")
+    runs = without_conflicts(_runs(spark, table_dir)).filter(F.col("split_key") == "Validation")
     aligned = align(runs, sorted(weights))
     return aligned.select(*RUN_KEYS, weighted_blend(aligned, weights))
 
@@ -124,7 +136,7 @@ def blend_inverse_error(spark: SparkSession, table_dir: str) -> DataFrame:
     weights = inverse_error_weights(run_ride_rmse(spark, table_dir), "ride", "run_name")
     per_ride = weights.groupBy("ride").agg(
         *[F.max(F.when(F.col("run_name") == r, F.col("weight"))).alias(f"_w_{r}") for r in names])
-    final = align(_runs(spark, table_dir).filter(F.col("split_key") == "Final"), names)
+    final = align(without_conflicts(_runs(spark, table_dir)).filter(F.col("split_key") == "Final"), names)
     j = final.withColumn("ride", ride_key(F.col("attraction"))).join(per_ride, "ride")
     y = F.lit(0.0)
     for r in names:

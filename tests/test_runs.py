@@ -78,3 +78,16 @@ def test_qq_table_brute_force(spark, sf01):
     slope, intercept = np.polyfit(theo, r, 1)
     assert math.isclose(got["slope"][0], slope, rel_tol=1e-9)
     assert math.isclose(got["intercept"][0], intercept, rel_tol=1e-6, abs_tol=1e-9)
+
+
+def test_a_conflict_in_the_other_split_fails_a_blend(spark, sf001, tmp_path):
+    rows = spark.read.parquet(f"{sf001}/forecast_runs.parquet")
+    scores = spark.read.parquet(f"{sf001}/run_scores.parquet")
+    for split, blend in (("Final", R.blend_saved_runs), ("Validation", R.blend_inverse_error)):
+        one = rows.filter(F.col("split_key") == split).limit(1)
+        folder = f"{tmp_path}/{split}"
+        rows.union(one.withColumn("y_pred", F.col("y_pred") + 1)).write.parquet(f"{folder}/forecast_runs.parquet")
+        scores.write.parquet(f"{folder}/run_scores.parquet")
+        spark.read.parquet(f"{sf001}/wait_readings.parquet").write.parquet(f"{folder}/wait_readings.parquet")
+        with pytest.raises(ValueError, match="two different predictions"):
+            blend(spark, folder)
