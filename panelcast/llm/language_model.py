@@ -4,78 +4,81 @@ probabilistic suffix tree."""
 from __future__ import annotations
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from panelcast.llm.frames import as_array, lists, stored, table, tally, training_row
-from panelcast.llm.suffix_tree import CHUNK_BYTES, gram_scores, score_chunk
-from panelcast.llm.words import LOWER, find_words
+from panelcast.llm.frames import annotate, lists, stored, table, tally, training_row
+from panelcast.llm.suffix_tree import grow, key_filter, may_hold, runs
 
-#: Words with at least this share of all tokens, a million at most, go to every task; the counts of
-#: all others are joined.
-FREQUENT_SHARE = 1e-6
-END_TOKEN = np.uint64(1)
-
-
-def tokens(texts: pa.Array) -> np.ndarray:
-    """Hashes of all words, and one end token per text."""
-    words = find_words(texts, fold=LOWER)
-    return np.append(words.hashes, np.full(len(words.first) - 1, END_TOKEN))
+#: Words and runs of words that make up at least this share of all tokens go to every task, two
+#: million of each length at most; all others are joined.
+FREQUENT_SHARE = 5e-7
 
 
 def score_texts(documents: DataFrame, training: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """Score every document by what ``training`` (rows with the same text column) teaches.
 
-    Returns the document's columns in ``row`` with ``n_tokens``, ``n_known`` (tokens seen in
+    Returns a row per document: its id in ``row``, ``n_tokens``, ``n_known`` (tokens seen in
     training), ``train_tokens``, ``base_score`` (add-one unigram) and ``score`` (suffix tree), both
-    log10 probabilities of the whole text. A null or wordless text is its end token alone.
+    log10 probabilities of the whole text. A null or wordless text is its end token alone. Repeated
+    rows are scored each; without training rows all words are equally unlikely.
     """
-    spark = documents.sparkSession
-    counts = stored(tally(training, text, tokens))
+    counts = stored(tally(training, text, lambda texts: runs(texts, 0)[0][0]))
     total, kinds = counts.agg(F.sum("n"), F.count("*")).first()
     total = total or 0
-    frequent = counts.filter(F.col("n") >= FREQUENT_SHARE * total).toArrow().sort_by("key")
-    shared = spark.sparkContext.broadcast((frequent["key"].to_numpy(), frequent["n"].to_numpy()))
-    whole = F.col(f"`{text}`").cast("string")
-    size = documents.agg(F.sum(F.octet_length(whole))).first()[0] or 0
-    parts = size // CHUNK_BYTES + 12
-    chunks = documents.select(F.struct(F.col(f"`{doc_id}`")).alias("row"), whole.alias("text"),
-                              F.pmod(F.xxhash64(F.col(f"`{doc_id}`"), whole), F.lit(parts)).cast("long").alias("chunk"))
+    tree = grow(training, text, counts, total, kinds)
+    words = counts.select("key", F.col("n").alias("times"), F.log10(F.col("n") + 1.0).alias("base"))
+    known = stored(words.join(tree, "key", "full").select(
+        "key", F.coalesce("times", "n").alias("n"), "base", F.coalesce("gain", F.lit(0.0)).alias("gain")))
+    often = F.col("n") >= FREQUENT_SHARE * total
+    frequent = known.filter(often).toArrow().sort_by("key")
+    shared = documents.sparkSession.sparkContext.broadcast(
+        (*(frequent[c].to_numpy() for c in ("key", "base", "gain")), key_filter(known.filter("base is null"))))
 
-    def score(texts: pa.Table, answers: pa.Table) -> pa.Table:
-        keys, n = shared.value
-        gains = np.append(np.log10(n + 1.0), 0.0)
+    def score():
+        keys, base, gains, others = shared.value
         keys = np.append(keys, np.int64(2**63 - 1))
-        made = []
-        for part, words, scores in score_chunk(texts, answers, parts):
-            bounds = words.first + np.arange(len(words.first))          # one more token per text
-            token = np.insert(words.hashes, words.first[1:], END_TOKEN).view(np.int64)
-            at = np.searchsorted(keys[:-1], token)
-            known = keys[at] == token
-            gain = np.where(known, gains[at], 0.0)
-            rare = token[~known]
-            runs = np.append(0, np.cumsum(~known))[bounds]
-            made.append(pa.RecordBatch.from_arrays([part.column("row"), *map(as_array, [
-                np.diff(bounds), np.diff(bounds) - np.diff(runs), np.add.reduceat(gain, bounds[:-1]), scores,
-                lists(rare, runs)])], schema.names))
-        return pa.Table.from_batches(made)
+        is_word, base, gains = np.append(~np.isnan(base), False), np.append(np.nan_to_num(base), 0.0), np.append(gains, 0.0)
+
+        def work(texts):
+            found, within, first = runs(texts)
+            n = len(found[0])
+            known, base_gain, gain, rare, place = np.zeros(n, np.int64), np.zeros(n), np.zeros(n), [], []
+            for size, key in enumerate(found):
+                some = np.flatnonzero(within[size] & may_hold(others, key)) if size else np.arange(n)
+                key = key[some].view(np.int64)
+                order = np.argsort(key)                      # looking up keys in order is faster
+                some, key = some[order], key[order]
+                at = np.searchsorted(keys[:-1], key)
+                hit = keys[at] == key
+                rare.append(key[~hit])
+                place.append(some[~hit])
+                some, at = some[hit], at[hit]
+                known[some] += is_word[at]
+                base_gain[some] += base[at]
+                gain[some] += gains[at]
+            rare, place = np.concatenate(rare), np.concatenate(place)
+            order = np.argsort(place)
+            start = first[:-1]
+            if not len(start):
+                return [known, known, gain, gain, lists(rare, first)]
+            return [np.diff(first), np.add.reduceat(known, start), np.add.reduceat(base_gain, start), np.add.reduceat(gain, start),
+                    lists(rare[order], np.searchsorted(place[order], first))]
+        return work
 
-    schema = T.StructType([chunks.schema["row"], T.StructField("n_tokens", T.LongType()), T.StructField("known", T.LongType()),
-                           T.StructField("gain", T.DoubleType()), T.StructField("score", T.DoubleType()),
-                           T.StructField("rare", T.ArrayType(T.LongType()))])
-    answers = stored(gram_scores(chunks, training, text, parts))
-    scored = stored(chunks.groupBy("chunk").cogroup(answers.groupBy("chunk")).applyInArrow(score, schema).withColumn(
-        "place", F.monotonically_increasing_id()))
-    rare = scored.select("place", F.explode("rare").alias("key")).join(counts, "key")
-    rare = rare.groupBy("place").agg(F.count("*").alias("rare_known"), F.sum(F.log10(F.col("n") + 1)).alias("rare_gain"))
+    fields = [T.StructField("n_tokens", T.LongType()), T.StructField("known", T.LongType()), T.StructField("base", T.DoubleType()),
+              T.StructField("gain", T.DoubleType()), T.StructField("rare", T.ArrayType(T.LongType()))]
+    scored = stored(annotate(documents, text, fields, score, [doc_id]).withColumn("place", F.monotonically_increasing_id()))
+    rare = scored.select("place", F.explode("rare").alias("key")).join(known.filter(~often).drop("n"), "key")
+    rare = rare.groupBy("place").agg(F.count("base").alias("rare_known"), F.sum("base").alias("rare_base"), F.sum("gain").alias("rare_gain"))
     nothing = F.lit(0)
+    base_score = (F.col("base") + F.coalesce("rare_base", nothing)
+                  - F.col("n_tokens") * F.log10(F.lit(float(total + kinds + 1))))
     return scored.drop("rare").join(rare, "place", "left").select(
         "row", "n_tokens", (F.col("known") + F.coalesce("rare_known", nothing)).alias("n_known"),
-        F.lit(total).cast("long").alias("train_tokens"),
-        (F.col("gain") + F.coalesce("rare_gain", nothing)
-         - F.col("n_tokens") * F.log10(F.lit(float(total + kinds + 1)))).alias("base_score"), "score")
+        F.lit(total).cast("long").alias("train_tokens"), base_score.alias("base_score"),
+        (base_score + F.col("gain") + F.coalesce("rare_gain", nothing)).alias("score"))
 
 
 def text_scores(spark: SparkSession, table_dir: str) -> DataFrame:

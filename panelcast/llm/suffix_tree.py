@@ -1,194 +1,154 @@
-"""A probabilistic suffix tree over the characters of texts.
-
-A text is spelled as its lower-cased words with single spaces between them and one end sign, byte by
-byte in UTF-8. The tree's nodes are contexts: the last bytes before the next one. A context stays
-when it occurs often enough and when its next-byte distribution diverges from that of the context
-one byte shorter by more than it costs to state. Each distribution is smoothed by the shorter one.
-A text is scored by the longest context that the tree has at each byte.
-
-The tree grows with the texts, so no process holds all of it. Contexts of up to BRANCH bytes go to
-every task; the longer ones are dealt out by their last BRANCH bytes. Texts are dealt out in chunks,
-and each chunk asks each part of the tree once for every distinct byte with context that it holds.
+"""A probabilistic suffix tree over the words of texts.
+
+The tree's states are contexts: the last one or two words before the next one, or the start of the
+text. A context stays when it occurs often enough and when the distribution of the next word
+diverges from that of the context one word shorter by more than it costs to state. Each distribution
+is smoothed by the shorter one, and the shortest by the words' own add-one shares. A word is scored
+by the longest context that the tree has at its place.
+
+The tree is a table, so it grows with the texts and no process holds all of it. Sums make it so: with
+``m`` the share that a context leaves to the shorter one, a word's probability is the shorter
+context's times ``m``, and more if the word was seen there. Both factors depend on one run of words
+only. A text's score is thus the sum of one gain per run of one to three words in it, and runs
+without a row in the table gain nothing.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelcast.llm.frames import slices, stored, tally
-from panelcast.llm.words import LOWER, Words, find_words
+from panelcast.llm.frames import slices, stored
+from panelcast.llm.words import LOWER, find_words
 
-#: The longest context that fits into one integer together with the next byte.
-DEPTH = 7
-BRANCH = 3
-#: Occurrences that a context needs.
+#: Words in the longest context.
+DEPTH = 2
+#: Occurrences that a context needs, and those that a next word needs to be stated with it.
 LEAST_COUNT = 50
-CHUNK_BYTES = 16 << 20
-END = 255
-_NEXT = np.uint64(255)
-
-
-def spell(words: Words) -> tuple[np.ndarray, np.ndarray]:
-    """All texts as one sequence of bytes, each ended by END, and each text's first byte."""
-    some = words.counts > 0
-    size = words.end - words.start + 1
-    after = np.cumsum(size)
-    n = int(after[-1]) if len(after) else 0
-    source = np.arange(n) + np.repeat(words.start - (after - size), size)
-    out = LOWER[np.append(words.data, np.uint8(32))[source]]
-    out[after - 1] = 32
-    first = np.append(0, after)[words.first]
-    out[first[1:][some] - 1] = END
-    empty = np.flatnonzero(~some)
-    return np.insert(out, first[empty], END), first + np.append(0, np.cumsum(~some))
-
-
-def contexts(spelled: np.ndarray, depth: int = DEPTH) -> list[np.ndarray]:
-    """The 1st, 2nd .. byte before each byte; nothing but END comes before a text."""
-    out, last = [], np.zeros(len(spelled), np.uint8)
-    for k in range(1, depth + 1):
-        before = np.append(np.full(min(k, len(spelled)), END, np.uint8), spelled[:-k])
-        last = np.where(last == END, np.uint8(END), before) if k > 1 else before
-        out.append(last)
-    return out
-
-
-def gram_keys(words: Words) -> tuple[np.ndarray, np.ndarray]:
-    """Each byte with its context packed into one integer, the byte itself lowest and the one before
-    it highest, and each text's first one."""
-    spelled, first = spell(words)
-    key = spelled.astype(np.uint64)
-    for k, before in enumerate(contexts(spelled), 1):
-        key |= before.astype(np.uint64) << np.uint64(64 - 8 * k)
-    return key, first
-
-
-def shortened(key: np.ndarray, size: int) -> np.ndarray:
-    """The same bytes with only the last ``size`` bytes of their contexts."""
-    return key & np.uint64((2**64 - 2 ** (64 - 8 * size)) | 255)
-
-
-@dataclass
-class Level:
-    """All contexts of one size: the bytes seen after them with count and share, and of each context
-    its total, its number of next bytes and whether the tree keeps it."""
-
-    size: int
-    grams: np.ndarray
-    n: np.ndarray
-    share: np.ndarray
-    contexts: np.ndarray
-    total: np.ndarray
-    kinds: np.ndarray
-    kept: np.ndarray
-
-
-def grow(key: np.ndarray, n: np.ndarray, sizes: range, above: Level | None = None) -> list[Level]:
-    """The tree's levels for counted grams; ``above`` is the level before the first one."""
-    levels = []
-    for size in sizes if len(key) else ():
-        grams, at = np.unique(shortened(key, size), return_inverse=True)
-        count = np.bincount(at, n)
-        found, start = np.unique(grams & ~_NEXT, return_index=True)
-        kinds = np.diff(np.append(start, len(grams)))
-        total = np.add.reduceat(count, start)
-        share = count / np.repeat(total, kinds)
-        kept = np.ones(len(found), dtype=bool)
-        if above is not None:
-            expected = above.share[np.searchsorted(above.grams, shortened(grams, size - 1))]
-            gain = np.add.reduceat(count * np.log(share / expected), start)
-            kept = (total >= LEAST_COUNT) & (gain > kinds * np.log(total) / 2)
-        above = Level(size, grams, count, share, found, total, kinds, kept)
-        levels.append(above)
-    return levels
-
-
-def chances(levels: list[Level], key: np.ndarray, chance: np.ndarray) -> np.ndarray:
-    """Probability of each gram's next byte, given that by the shorter contexts."""
-    for level in levels:
-        gram = shortened(key, level.size)
-        at = np.minimum(np.searchsorted(level.grams, gram), len(level.grams) - 1)
-        n = np.where(level.grams[at] == gram, level.n[at], 0)
-        at = np.minimum(np.searchsorted(level.contexts, gram & ~_NEXT), len(level.contexts) - 1)
-        known = level.kept[at] & (level.contexts[at] == gram & ~_NEXT)
-        chance = np.where(known, (n + level.kinds[at] * chance) / (level.total[at] + level.kinds[at]), chance)
-    return chance
-
-
-def part_of(key: np.ndarray, parts: int) -> np.ndarray:
-    return (key >> np.uint64(64 - 8 * BRANCH)).astype(np.int64) % parts
-
-
-def distinct(key: np.ndarray) -> np.ndarray:
-    """The different values in order; sorting takes less time and memory here than np.unique's hash table."""
-    key = np.sort(key)
-    return key[np.append(True, key[1:] != key[:-1])]
-
-
-def packed(key: np.ndarray) -> bytes:
-    """All first bytes, then all second ones and so on, which compress well for keys in order."""
-    return key.view(np.uint8).reshape(-1, 8).T.tobytes()
-
-
-def unpacked(data: bytes) -> np.ndarray:
-    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(8, -1).T).view(np.uint64).ravel()
-
-
-def chunk_grams(texts: pa.Table, parts: int) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct grams of a chunk, ordered by part of the tree, and each part's first one."""
-    held = [distinct(gram_keys(find_words(x.column("text"), fold=LOWER))[0]) for x in slices(texts.to_batches(), "text")]
-    key = distinct(np.concatenate(held))
-    part = part_of(key, parts)
-    order = np.argsort(part, kind="stable")
-    return key[order], np.searchsorted(part[order], np.arange(parts + 1))
-
-
-def gram_scores(chunks: DataFrame, training: DataFrame, column: str, parts: int) -> DataFrame:
-    """For each ``chunk`` of texts and each part of the tree, the log10 probabilities of the chunk's
-    grams there, as 32-bit numbers in the order of :func:`chunk_grams`."""
-    trained = stored(tally(training, column, lambda texts: gram_keys(find_words(texts, fold=LOWER))[0]))
-    short = F.col("key").bitwiseAND(F.lit(-(2 ** (64 - 8 * BRANCH)) | 255))
-    top = trained.groupBy(short.alias("key")).agg(F.sum("n").alias("n")).toArrow()
-    top = grow(top["key"].to_numpy().view(np.uint64), top["n"].to_numpy(), range(BRANCH + 1))
-    shared = chunks.sparkSession.sparkContext.broadcast(top)
-
-    def ask(texts: pa.Table) -> pa.Table:
-        key, first = chunk_grams(texts, parts)
-        some = np.flatnonzero(np.diff(first))
-        return pa.table({"chunk": pa.array(np.full(len(some), texts["chunk"][0].as_py()), pa.int64()), "part": pa.array(some, pa.int64()),
-                         "grams": pa.array([packed(key[first[i]:first[i + 1]]) for i in some], pa.binary())})
-
-    def answer(known: pa.Table, asked: pa.Table) -> pa.Table:
-        top = shared.value
-        levels = grow(known["key"].to_numpy().view(np.uint64), known["n"].to_numpy(), range(BRANCH + 1, DEPTH + 1),
-                      top[-1] if top else None)
-        scores = []
-        for grams in asked["grams"]:
-            key = unpacked(grams.as_py())
-            chance = chances(levels, key, chances(top, key, np.full(len(key), 1 / 256)))
-            scores.append(np.log10(chance).astype(np.float32).tobytes())
-        return pa.table({"chunk": asked["chunk"], "part": asked["part"], "scores": pa.array(scores, pa.binary())})
-
-    asked = chunks.groupBy("chunk").applyInArrow(ask, "chunk long, part long, grams binary")
-    branch = F.shiftrightunsigned("key", 64 - 8 * BRANCH) % parts
-    return trained.withColumn("part", branch).groupBy("part").cogroup(asked.groupBy("part")).applyInArrow(
-        answer, "chunk long, part long, scores binary")
-
-
-def score_chunk(texts: pa.Table, answers: pa.Table, parts: int):
-    """Go through a chunk's texts again; yields record batches with the words and the score of each text."""
-    key, _ = chunk_grams(texts, parts)
-    order = np.argsort(answers["part"].to_numpy())
-    scores = np.frombuffer(b"".join(answers["scores"].take(pa.array(order)).to_pylist()), np.float32)
-    order = np.argsort(key)
-    key, scores = key[order], scores[order]
-    for part in slices(texts.to_batches(), "text"):
-        words = find_words(part.column("text"), fold=LOWER)
-        grams, first = gram_keys(words)
-        grams, at = np.unique(grams, return_inverse=True)
-        yield part, words, np.add.reduceat(scores[np.searchsorted(key, grams)][at].astype(np.float64), first[:-1])
+LEAST_NEXT = 3
+#: Stands for the end of a text, and as a context for its start.
+END = np.uint64(1)
+#: Bits of a key filter (16 MB), and of each part that Spark puts together.
+FILTER_BITS, PART_BITS = 27, 15
+_MOST_HELD = 2_000_000
+
+
+def runs(texts: pa.Array, depth: int = DEPTH) -> tuple[list[np.ndarray], list[np.ndarray], np.ndarray]:
+    """Keys of the runs of 1, 2 .. ``depth`` + 1 words that end at each word, which of them lie within
+    one text, and each text's first word. Every text has an end sign as its last word."""
+    words = find_words(texts, fold=LOWER)
+    first = words.first + np.arange(len(words.first))
+    key = np.insert(words.hashes, words.first[1:], END)
+    place = np.arange(len(key)) - np.repeat(first[:-1], np.diff(first))
+    keys, within = [key], [np.ones(len(key), dtype=bool)]
+    for size in range(1, depth + 1):
+        keys.append(joined(np.append(END, keys[-1][:-1]), keys[-1], size))
+        within.append(place >= size - 1)
+    return keys, within, first
+
+
+def joined(context: np.ndarray, shorter: np.ndarray, size: int) -> np.ndarray:
+    """Key of a run from those of all but its last and all but its first word; ``size`` is the context's."""
+    turn = np.uint64(7 * size)
+    return ((context << turn) | (context >> (np.uint64(64) - turn))) ^ shorter
+
+
+def joined_column(context: str, shorter: str, size: int):
+    """:func:`joined` for columns."""
+    turned = F.shiftleft(context, 7 * size).bitwiseOR(F.shiftrightunsigned(context, 64 - 7 * size))
+    return turned.bitwiseXOR(F.col(shorter))
+
+
+def key_filter(keys: DataFrame) -> np.ndarray:
+    """A bitmap of fixed size with the bit of every ``key`` set. Other keys may share a bit, so it only
+    saves work before an exact join."""
+    slot = F.col("key").bitwiseAND(F.lit(2**FILTER_BITS - 1))
+    parts = keys.groupBy(F.shiftright(slot, PART_BITS).alias("part")).agg(
+        F.bitmap_construct_agg(slot.bitwiseAND(F.lit(2**PART_BITS - 1))).alias("bits")).toArrow()
+    out = np.zeros((2 ** (FILTER_BITS - PART_BITS), 2**PART_BITS // 8), np.uint8)
+    for part, bits in zip(parts["part"].to_pylist(), parts["bits"]):
+        out[part] = np.frombuffer(bits.as_py(), np.uint8)
+    return out.ravel()
+
+
+def may_hold(bits: np.ndarray, key: np.ndarray) -> np.ndarray:
+    """False for keys that are surely not in the filter."""
+    slot = key & np.uint64(2**FILTER_BITS - 1)
+    return (bits[slot >> np.uint64(3)] >> (slot & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
+
+
+def count_runs(training: DataFrame, column: str, size: int, level: DataFrame) -> DataFrame:
+    """Count the next words after contexts of ``size`` words: ``context``, ``shorter`` (key of the run
+    without its first word) and ``n``. ``level`` counts the runs of ``size`` words; runs with a part
+    too rare are left out early where the filters show it."""
+    shared = training.sparkSession.sparkContext.broadcast(
+        (key_filter(level.filter(F.col("n") >= LEAST_COUNT)), key_filter(level.filter(F.col("n") >= LEAST_NEXT))))
+
+    def add_up(held: list[tuple]) -> tuple:
+        context, shorter, n = (np.concatenate(x) for x in zip(*held))
+        key = joined(context, shorter, size)
+        order = np.argsort(key)
+        key = key[order]
+        start = np.flatnonzero(np.append(True, key[1:] != key[:-1]))
+        return context[order[start]], shorter[order[start]], np.add.reduceat(n[order], start)
+
+    def batch(found: tuple) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(x.view(np.int64)) for x in found], ["context", "shorter", "n"])
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        contexts, nexts = shared.value
+        held, many = [], 0
+        for part in slices(batches, column):
+            keys, within, _ = runs(part.column(column), size)
+            context, shorter = np.append(END, keys[size - 1][:-1]), keys[size - 1]
+            some = within[size] & may_hold(contexts, context)
+            some[some] = may_hold(nexts, shorter[some])
+            if some.any():
+                held.append((context[some], shorter[some], np.ones(np.count_nonzero(some), np.int64)))
+                many += len(held[-1][0])
+            if many > _MOST_HELD:
+                held = [add_up(held)]
+                many = len(held[0][0])
+                if many > _MOST_HELD / 2:
+                    yield batch(held[0])
+                    held, many = [], 0
+        if held:
+            yield batch(add_up(held))
+
+    text = training.select(F.col(f"`{column}`").cast("string").alias(column))
+    counted = text.mapInArrow(count, "context long, shorter long, n long")
+    return counted.groupBy("context", "shorter").agg(F.sum("n").alias("n")).filter(F.col("n") >= LEAST_NEXT)
+
+
+def grow(training: DataFrame, column: str, words: DataFrame, total: int, kinds: int) -> DataFrame:
+    """The tree learned from the texts, as the gain (log10) of each run of words.
+
+    ``words`` counts the single words by ``key`` and ``n``; ``total`` and ``kinds`` are its sum and
+    its rows. Returns ``key``, ``n`` (occurrences) and ``gain``, a row per run that gains or loses.
+    """
+    level = words.select("key", "n", ((F.col("n") + 1) / F.lit(float(total + kinds + 1))).alias("p"))
+    gains = []
+    for size in range(1, DEPTH + 1):
+        contexts = level.filter(F.col("n") >= LEAST_COUNT).select(F.col("key").alias("context"), F.col("n").alias("total"))
+        shorter = level.select(F.col("key").alias("shorter"), F.col("p").alias("before"))
+        seen = stored(count_runs(training, column, size, level).join(contexts, "context").join(shorter, "shorter").select(
+            "context", joined_column("context", "shorter", size).alias("key"), "n", "total", "before"))
+        rest = F.col("total") - F.col("stated")
+        states = seen.groupBy("context").agg(
+            F.first("total").alias("total"), F.sum("n").alias("stated"), F.count("*").alias("kinds"), F.sum("before").alias("before"),
+            F.sum(F.col("n") * F.log(F.col("n") / F.col("total") / F.col("before"))).alias("divergence"))
+        unseen = F.when(rest > 0, rest * F.log(rest / F.col("total") / F.greatest(1 - F.col("before"), F.lit(1e-9)))).otherwise(0.0)
+        states = stored(states.filter(F.col("divergence") + unseen > F.col("kinds") * F.log("total") / 2).select(
+            "context", (F.col("total") + F.col("kinds")).alias("size"), (rest + F.col("kinds")).alias("left"), "total"))
+        share = F.col("left") / F.col("size")
+        p = F.col("n") / F.col("size") + share * F.col("before")
+        level = stored(seen.drop("total").join(states.drop("total"), "context", "left").select(
+            "key", "n", F.coalesce(p, "before").alias("p"), F.log10(p / F.col("before") / share).alias("gain")))
+        gains += [level.filter("gain is not null").select("key", "n", "gain"),
+                  states.select(F.col("context").alias("key"), F.col("total").alias("n"), F.log10(share).alias("gain"))]
+    return reduce(DataFrame.unionAll, gains).groupBy("key").agg(F.max("n").alias("n"), F.sum("gain").alias("gain"))

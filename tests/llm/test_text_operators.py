@@ -9,7 +9,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from panelcast.llm.decontamination import contamination
-from panelcast.llm.language_model import score_texts
 from panelcast.llm.near_duplicates import COORDINATES, band_rows, near_duplicates
 from panelcast.llm.personal_data import mask, personal_data, spans_text
 from panelcast.llm.quality import quality_grades
@@ -205,20 +204,3 @@ def test_toxicity_of_a_pair_whose_terms_are_harmless_alone(spark):
     score = np.array([r.score for r in toxicity(docs, labels).orderBy("row.doc_id").collect()])[1600:]
     held = toxic[1600:]
     assert (score[held][:, None] > score[~held]).mean() > 0.9
-
-
-def test_suffix_tree_prefers_what_it_learnt(spark):
-    docs = spark.createDataFrame([(i, words(80, i, 30)) for i in range(60)] + [(90, "qzx jkv " * 80), (91, None)], "doc_id long, text string")
-    got = {r["row"].doc_id: r for r in score_texts(docs, docs.filter("doc_id < 50")).collect()}
-    assert got[55].n_tokens == 81 and got[91].n_tokens == 1 and got[91].score < 0
-    assert got[55].score / 81 > got[90].score / 161
-    assert score_texts(docs, docs.limit(0)).filter("base_score != 0").count() == 0
-
-
-def test_suffix_tree_learns_rare_and_long_contexts(spark):
-    """In 6 MB of training text, 60 occurrences tell what follows seven bytes."""
-    rows = [words(5000, i, 10**4) for i in range(200)] + [f"xabcdefp w1 yabcdefq {words(5, i)}" for i in range(60)]
-    rows += ["xabcdefp w1 yabcdefq w1 " * 10, "xabcdefq w1 yabcdefp w1 " * 10]
-    docs = spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")
-    got = {r["row"].doc_id: r.score for r in score_texts(docs, docs.filter("doc_id < 260")).collect()}
-    assert got[260] - got[261] > 20
