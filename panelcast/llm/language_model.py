@@ -11,9 +11,9 @@ from pyspark.sql import types as T
 from panelcast.llm.frames import annotate, lists, stored, table, tally, training_row
 from panelcast.llm.suffix_tree import grow, key_filter, may_hold, runs
 
-#: Words and runs of words that make up at least this share of all tokens go to every task, two
+#: Words and runs of words that make up at least this share of all tokens go to every task, five
 #: million of each length at most; all others are joined.
-FREQUENT_SHARE = 5e-7
+FREQUENT_SHARE = 2e-7
 
 
 def score_texts(documents: DataFrame, training: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:

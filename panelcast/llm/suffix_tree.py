@@ -2,8 +2,8 @@
 
 The tree's states are contexts: the last one or two words before the next one, or the start of the
 text. A context stays when it occurs often enough and when the distribution of the next word
-diverges from that of the context one word shorter by more than it costs to state. Each distribution
-is smoothed by the shorter one, and the shortest by the words' own add-one shares. A word is scored
+diverges from that of the context one word shorter by more than it costs to state, and it states only
+the next words that pay for themselves. Each distribution is smoothed by the shorter one, and the shortest by the words' own add-one shares. A word is scored
 by the longest context that the tree has at its place.
 
 The tree is a table, so it grows with the texts and no process holds all of it. Sums make it so: with
@@ -91,11 +91,10 @@ def count_runs(training: DataFrame, column: str, size: int, level: DataFrame) ->
 
     def add_up(held: list[tuple]) -> tuple:
         context, shorter, n = (np.concatenate(x) for x in zip(*held))
-        key = joined(context, shorter, size)
-        order = np.argsort(key)
-        key = key[order]
-        start = np.flatnonzero(np.append(True, key[1:] != key[:-1]))
-        return context[order[start]], shorter[order[start]], np.add.reduceat(n[order], start)
+        order = np.lexsort((shorter, context))               # equal contexts in a row take less room in the shuffle
+        context, shorter = context[order], shorter[order]
+        start = np.flatnonzero(np.append(True, (context[1:] != context[:-1]) | (shorter[1:] != shorter[:-1])))
+        return context[start], shorter[start], np.add.reduceat(n[order], start)
 
     def batch(found: tuple) -> pa.RecordBatch:
         return pa.RecordBatch.from_arrays([pa.array(x.view(np.int64)) for x in found], ["context", "shorter", "n"])
@@ -136,19 +135,21 @@ def grow(training: DataFrame, column: str, words: DataFrame, total: int, kinds:
     for size in range(1, DEPTH + 1):
         contexts = level.filter(F.col("n") >= LEAST_COUNT).select(F.col("key").alias("context"), F.col("n").alias("total"))
         shorter = level.select(F.col("key").alias("shorter"), F.col("p").alias("before"))
+        more = F.col("n") * F.log(F.col("n") / F.col("total") / F.col("before"))
         seen = stored(count_runs(training, column, size, level).join(contexts, "context").join(shorter, "shorter").select(
-            "context", joined_column("context", "shorter", size).alias("key"), "n", "total", "before"))
+            "context", joined_column("context", "shorter", size).alias("key"), "n", "total", "before",
+            (more > F.log("total") / 2).alias("pays")))
+        states = seen.filter("pays").groupBy("context").agg(
+            F.first("total").alias("total"), F.sum("n").alias("stated"), F.count("*").alias("kinds"),
+            F.sum("before").alias("before"), F.sum(more).alias("divergence"))
         rest = F.col("total") - F.col("stated")
-        states = seen.groupBy("context").agg(
-            F.first("total").alias("total"), F.sum("n").alias("stated"), F.count("*").alias("kinds"), F.sum("before").alias("before"),
-            F.sum(F.col("n") * F.log(F.col("n") / F.col("total") / F.col("before"))).alias("divergence"))
         unseen = F.when(rest > 0, rest * F.log(rest / F.col("total") / F.greatest(1 - F.col("before"), F.lit(1e-9)))).otherwise(0.0)
         states = stored(states.filter(F.col("divergence") + unseen > F.col("kinds") * F.log("total") / 2).select(
             "context", (F.col("total") + F.col("kinds")).alias("size"), (rest + F.col("kinds")).alias("left"), "total"))
         share = F.col("left") / F.col("size")
-        p = F.col("n") / F.col("size") + share * F.col("before")
+        p = F.when(F.col("pays"), F.col("n")).otherwise(0) / F.col("size") + share * F.col("before")
         level = stored(seen.drop("total").join(states.drop("total"), "context", "left").select(
-            "key", "n", F.coalesce(p, "before").alias("p"), F.log10(p / F.col("before") / share).alias("gain")))
+            "key", "n", F.coalesce(p, "before").alias("p"), F.when(F.col("pays"), F.log10(p / F.col("before") / share)).alias("gain")))
         gains += [level.filter("gain is not null").select("key", "n", "gain"),
                   states.select(F.col("context").alias("key"), F.col("total").alias("n"), F.log10(share).alias("gain"))]
     return reduce(DataFrame.unionAll, gains).groupBy("key").agg(F.max("n").alias("n"), F.sum("gain").alias("gain"))

@@ -36,9 +36,14 @@ class PlainModel:
             for run, n in self.seen.items():
                 if len(run) == size + 1 and n >= LEAST_NEXT and self.seen[run[:-1]] >= LEAST_COUNT:
                     followers.setdefault(run[:-1], {})[run[-1]] = n
-            kept = {c: f for c, f in followers.items() if self.diverges(c, f)}
+            followers = {c: {w: n for w, n in f.items() if self.pays(c, w, n)} for c, f in followers.items()}
+            kept = {c: f for c, f in followers.items() if f and self.diverges(c, f)}
             self.states |= kept
 
+    def pays(self, context: tuple, word: str, n: int) -> bool:
+        total = self.seen[context]
+        return n * log(n / total / self.chance(context[1:], word)) > log(total) / 2
+
     def diverges(self, context: tuple, followers: dict[str, int]) -> bool:
         total, before = self.seen[context], {w: self.chance(context[1:], w) for w in followers}
         rest = total - sum(followers.values())
@@ -100,10 +105,18 @@ def test_chances_add_up_to_one(texts):
         assert sum(model.chance(context, w) for w in [*model.words, "never seen"]) == pytest.approx(1)
 
 
-def test_context_helps_on_held_out_texts(spark, texts):
-    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
-    held = [r for r in score_texts(docs, docs.filter("doc_id < 120")).collect() if 120 <= r["row"].doc_id < 150]
-    assert sum(r.score for r in held) > 0.8 * sum(r.base_score for r in held)
+def test_two_words_tell_the_next(spark):
+    """Held-out texts in which only the last two words together tell the next one."""
+    rng = np.random.default_rng(6)
+
+    def text() -> str:
+        pairs = rng.integers(0, 6, (50, 2))
+        return " ".join(f"a{x} b{y} c{(x + y) % 6}" for x, y in pairs)
+
+    docs = spark.createDataFrame([(i, text()) for i in range(120)], "doc_id long, text string")
+    held = [r for r in score_texts(docs, docs.filter("doc_id < 100")).collect() if r["row"].doc_id >= 100]
+    free = 100 * log10(6)                                    # two of three words are drawn from six
+    assert all(r.score > -1.1 * free - 2 and r.score > 0.6 * r.base_score for r in held)
 
 
 def test_no_training_rows_and_no_rows(spark):
