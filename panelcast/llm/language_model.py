@@ -33,13 +33,13 @@ def score_texts(documents: DataFrame, training: DataFrame, doc_id: str = "doc_id
         "key", F.coalesce("times", "n").alias("n"), "base", F.coalesce("gain", F.lit(0.0)).alias("gain")))
     often = F.col("n") >= FREQUENT_SHARE * total
     frequent = known.filter(often).toArrow().sort_by("key")
-    shared = documents.sparkSession.sparkContext.broadcast(
-        (*(frequent[c].to_numpy() for c in ("key", "base", "gain")), key_filter(known.filter("base is null"))))
+    shared = documents.sparkSession.sparkContext.broadcast((      # with a last row that no key equals
+        np.append(frequent["key"].to_numpy(), np.int64(2**63 - 1)), np.append(frequent["base"].to_numpy(), np.nan),
+        np.append(frequent["gain"].to_numpy(), 0).astype(np.float32), key_filter(known.filter("base is null"))))
+    del frequent
 
     def score():
         keys, base, gains, others = shared.value
-        keys = np.append(keys, np.int64(2**63 - 1))
-        is_word, base, gains = np.append(~np.isnan(base), False), np.append(np.nan_to_num(base), 0.0), np.append(gains, 0.0)
 
         def work(texts):
             found, within, first = runs(texts)
@@ -55,8 +55,9 @@ def score_texts(documents: DataFrame, training: DataFrame, doc_id: str = "doc_id
                 rare.append(key[~hit])
                 place.append(some[~hit])
                 some, at = some[hit], at[hit]
-                known[some] += is_word[at]
-                base_gain[some] += base[at]
+                if not size:
+                    known[some] = ~np.isnan(base[at])
+                    base_gain[some] = np.nan_to_num(base[at])
                 gain[some] += gains[at]
             rare, place = np.concatenate(rare), np.concatenate(place)
             order = np.argsort(place)
