@@ -112,15 +112,19 @@ def conditional_means(spark: SparkSession, table_dir: str) -> DataFrame:
     return long.withColumn("n", F.col("n").cast("bigint"))
 
 
-def feature_table(spark: SparkSession, table_dir: str) -> DataFrame:
+def feature_table(spark: SparkSession, table_dir: str, one_row_each: bool = False) -> DataFrame:
     """Model-ready features of every clean reading, for training (label known) and scoring rows.
 
-    Exact-time weather (a repeated weather time repeats the reading), holiday score of the date,
+    With ``one_row_each``, a repeated weather time counts with its mean comfort score instead. Exact-time weather (a repeated weather time repeats the reading), holiday score of the date,
     centred hour, weekday, year offset, ride and downtime indicators, capacity standardised within
     the ride, time to the next event and the comfort score; countdowns are dropped.
     """
     readings = clean(spark, table_dir)
+    comfort = comfort_score(F.col("temp"), F.col("humidity"), F.col("rain_1h"))
     weather = read_weather(spark, table_dir).select("observed_at", "temp", "humidity", "rain_1h")
+    if one_row_each:
+        weather = weather.groupBy("observed_at").agg(F.avg(comfort.cast("double")).alias("_comfort"))
+        comfort = F.col("_comfort")
     df = enrich_exact(readings, weather, how="left")
     df = attach_holiday_score(df, holiday_scores(read_table(spark, table_dir, "holiday_calendar")))
     df = group_zscore(df, "adjust_capacity", ["ride"], "capacity_normalized", stats_from=readings)
@@ -136,7 +140,7 @@ def feature_table(spark: SparkSession, table_dir: str) -> DataFrame:
         flag(F.col("downtime") > 0).alias("has_downtime"),
         "capacity_normalized",
         time_to_next_event(*[F.col(c) for c in COUNTDOWNS]).alias("time_to_next_event"),
-        comfort_score(F.col("temp"), F.col("humidity"), F.col("rain_1h")).alias("weather_comfort"))
+        comfort.alias("weather_comfort"))
 
 
 def write_feature_table(spark: SparkSession, table_dir: str, out_dir: str) -> tuple[str, str]:

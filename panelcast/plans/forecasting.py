@@ -43,10 +43,9 @@ def _rows(spark: SparkSession, rows, schema: str) -> DataFrame:
 def model_frame(spark: SparkSession, table_dir: str, features=MODEL_FEATURES) -> DataFrame:
     """One row per reading: the feature table's features (averaged over repeated weather rows),
     the label, and nulls filled with training means."""
-    ft = feature_table(spark, table_dir)
+    ft = feature_table(spark, table_dir, one_row_each=True)
     # Read again by the means below and by the time split, position and fold passes of the models.
-    g = cut_lineage(ft.groupBy("reading_id", "observed_at", "ride").agg(
-        F.max("label").alias("label"), *[F.avg(F.col(f).cast("double")).alias(f) for f in features]))
+    g = store(ft.select("reading_id", "observed_at", "ride", "label", *[F.col(f).cast("double").alias(f) for f in features]))
     means = T.fit_means(g.filter(F.col("label").isNotNull()), features)
     return g.fillna({f: (v if v is not None else 0.0) for f, v in means.items()})
 

@@ -90,3 +90,12 @@ def test_asof_nearest_ties_go_earlier(spark):
     right = spark.createDataFrame([(base, 1.0), (base + dt.timedelta(minutes=10), 2.0)], "t timestamp_ntz, v double")
     got = {r.id: r.v for r in asof_nearest(left, right, "t", "t", "wt").collect()}
     assert got == {1: 1.0, 2: 2.0, 3: 2.0}
+
+
+def test_one_row_per_reading_has_the_mean_comfort_of_its_time(spark, sf001):
+    keys = ["reading_id", "observed_at", "ride"]
+    short = {tuple(r[:3]): r[3] for r in C.feature_table(spark, sf001, one_row_each=True).select(*keys, "weather_comfort").collect()}
+    every = C.feature_table(spark, sf001)
+    means = {tuple(r[:3]): r[3] for r in every.groupBy(*keys).agg({"weather_comfort": "avg"}).collect()}
+    assert len(short) == len(means) < every.count()
+    assert all(short[k] == v or abs(short[k] - v) < 1e-12 for k, v in means.items())
