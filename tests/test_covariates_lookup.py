@@ -7,7 +7,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from panelcast.operators.joins import asof_nearest, horizon_matches
+from panelcast.operators.joins import asof_nearest, asof_nearest_times, horizon_matches
 from panelcast.plans import covariates as C
 from panelcast.plans import lookup as L
 from tests.oracle import assert_matches
@@ -92,6 +92,15 @@ def test_asof_nearest_ties_go_earlier(spark):
     assert got == {1: 1.0, 2: 2.0, 3: 2.0}
 
 
+def test_nearest_times_read_no_frame_to_its_end(spark, capsys):
+    """Such a frame takes time with the square of a day's different times."""
+    base = dt.datetime(2022, 1, 1)
+    times = spark.createDataFrame([(base + dt.timedelta(minutes=i),) for i in range(3)], "t timestamp_ntz")
+    asof_nearest_times(times, times).explain()
+    plan = capsys.readouterr().out.lower()
+    assert "unboundedpreceding" in plan and "unboundedfollowing" not in plan
+
+
 def test_one_row_per_reading_has_the_mean_comfort_of_its_time(spark, sf001):
     keys = ["reading_id", "observed_at", "ride"]
     short = {tuple(r[:3]): r[3] for r in C.feature_table(spark, sf001, one_row_each=True).select(*keys, "weather_comfort").collect()}
