@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from panelcast.operators import transforms as T
 from panelcast.operators.cleaning import COUNTDOWNS, LABEL
 from panelcast.operators.encoder import RowEncoder, RowEncoderModel
+from panelcast.operators.splits import time_role
 from panelcast.plans.common import NUMERIC_READING_COLUMNS, clean, with_ride_attributes
-from panelcast.plans.sequences import time_split
 from panelcast.session import store
 from panelcast.sources.sinks import write_csv, write_parquet
 from panelcast.sources.tables import WEATHER_MEASURES, read_weather
@@ -98,8 +98,9 @@ def weather_pca(spark: SparkSession, table_dir: str, k: int = 3) -> DataFrame:
 
 
 def _encoded(spark: SparkSession, table_dir: str) -> tuple[RowEncoderModel, DataFrame]:
-    rows = store(clean(spark, table_dir).join(time_split(spark, table_dir), "reading_id", "left").select(
-        "reading_id", F.coalesce("role", F.lit("score")).alias("role"), *NUMERIC_READING_COLUMNS, "ride"))
+    rows, known = clean(spark, table_dir), F.col(LABEL).isNotNull()
+    role = F.when(known, time_role(rows.filter(known))).otherwise("score")
+    rows = store(rows.select("reading_id", role.alias("role"), *NUMERIC_READING_COLUMNS, "ride"))
     model = RowEncoder(numbers=NUMERIC_READING_COLUMNS, categories=["ride"]).fit(rows.filter("role = 'train'"))
     return model, model.transform(rows).select("reading_id", "role", *NUMERIC_READING_COLUMNS, "ride_flags")
 

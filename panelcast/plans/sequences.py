@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from panelcast.operators.cleaning import LABEL
 from panelcast.operators.profile import exact_quantiles
 from panelcast.operators.splits import (contiguous_fold, expanding_fold_rows, hash_rank_split,
-                                        position_split, random_split as seeded_split)
+                                        random_split as seeded_split, time_role)
 from panelcast.operators.windows import ordinal, shifted_values, trailing_means
 from panelcast.plans.common import clean
 
@@ -44,9 +44,7 @@ def _training(spark: SparkSession, table_dir: str) -> DataFrame:
 def time_split(spark: SparkSession, table_dir: str, test_size: float = 0.2) -> DataFrame:
     """The earliest floor((1 - test_size) n) training readings train, the rest test."""
     df = _training(spark, table_dir).select("reading_id", "observed_at")
-    n = df.count()
-    pos = ordinal(df, RIDE_ORDER, out="_pos")
-    return position_split(pos, "_pos", n, test_size).select("reading_id", "role")
+    return df.select("reading_id", time_role(df, test_size).alias("role"))
 
 
 def k_folds(spark: SparkSession, table_dir: str, k: int = 5) -> DataFrame:

@@ -7,7 +7,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from panelcast.operators.splits import contiguous_fold, expanding_fold_rows
+from panelcast.operators.splits import contiguous_fold, expanding_fold_rows, time_role
 from panelcast.operators.windows import average_rank, ordinal, shifted_values, trailing_means
 from panelcast.plans import sequences as S
 from tests.oracle import assert_matches
@@ -100,3 +100,15 @@ def test_stratified_split_shares_per_bin(spark, sf01):
     for r in stats:
         if r.n >= 500:
             assert abs(r.share - 0.2) <= 0.02
+
+
+@pytest.mark.parametrize("share, train", [(0.2, 8), (0.65, 3), (0.0, 10), (1.0, 0)])
+def test_time_role_moves_no_row(spark, capsys, share, train):
+    """Rows at the time of the cut are told apart by their keys, and the split needs no shuffle or join."""
+    base = dt.datetime(2022, 3, 1, 23)
+    rows = [(i, base + dt.timedelta(minutes=40 * (i // 4))) for i in range(10)]
+    df = spark.createDataFrame(rows[::-1], "reading_id long, observed_at timestamp_ntz")
+    split = df.withColumn("role", time_role(df, share))
+    assert {r.reading_id for r in split.filter("role = 'train'").collect()} == set(range(train))
+    split.explain()
+    assert "Exchange" not in capsys.readouterr().out
