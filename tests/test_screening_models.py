@@ -147,3 +147,16 @@ def test_rankings_and_drop_list(spark, sf01):
     assert {r.reason for r in dl} <= {"leakage", "constant", "quasi_constant", "high_cardinality", "vif"}
     pi = SC.permutation_importance(spark, sf01).collect()
     assert len(pi) == len(FEATS) and all(r.std_increase >= 0 for r in pi)
+
+
+def test_mutual_information_sends_no_rows_by_feature(spark, capsys):
+    """The few features would gather all rows in as many tasks."""
+    from panelcast.operators.screening import mutual_information
+    long = spark.range(100).selectExpr("concat('f', id % 2) feature", "id reading_id", "double(id % 7) x", "double(id % 5) y")
+    usual = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        mutual_information(long).explain()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", usual)
+    assert "BroadcastHashJoin [feature" in capsys.readouterr().out
