@@ -19,6 +19,8 @@ from panelcast.llm.frames import table
 SEGMENTS = (2, 8, 16)
 BLOCK = 4096
 QUERY_BLOCK = 1024
+#: Queries compared with a block at once; their bounds fit into a core's cache.
+QUERY_STEP = 64
 
 
 def segment_statistics(x: np.ndarray, segments: int) -> np.ndarray:
@@ -33,24 +35,32 @@ def segment_statistics(x: np.ndarray, segments: int) -> np.ndarray:
 def search_block(queries: np.ndarray, query_ids: np.ndarray, rows: np.ndarray, ids: np.ndarray,
                  k: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """The k rows with the highest inner product for each query; ties go to the smaller id."""
-    levels = [(segment_statistics(queries, s), segment_statistics(rows, s)) for s in SEGMENTS]
+    levels = [segment_statistics(rows, s) for s in SEGMENTS]
     square = (rows**2).sum(axis=1)
-    for i, query in enumerate(queries):
-        own = (query**2).sum()
-        left = np.flatnonzero(ids != query_ids[i])
-        need = None
-        for asked, offered in levels:
+    for start in range(0, len(queries), QUERY_STEP):
+        part = slice(start, start + QUERY_STEP)
+        asking, own = queries[part], (queries[part]**2).sum(axis=1)
+        left = ids != query_ids[part, None]
+        least = np.full(len(asking), -np.inf)
+        for level, (segments, offered) in enumerate(zip(SEGMENTS, levels)):
+            asked = segment_statistics(asking, segments)
             # distance**2 = own + square - 2 * product, so a lower bound of one is an upper bound of the other
-            distance = ((offered[left] - asked[i]) ** 2).sum(axis=1)
-            most = (own + square[left] - distance) / 2
-            if need is None and len(left) > k:
-                likely = left[np.argpartition(-most, k - 1)[:k]]
-                need = (rows[likely] @ query).min()
-            if need is not None:
-                left = left[most >= need - 0.5 - 1e-9 * abs(need)]
-        score = rows[left] @ query
-        best = np.lexsort((ids[left], -score))[:k]
-        yield query_ids[i], ids[left][best], score[best]
+            most = asked @ offered.T
+            most += (square - (offered**2).sum(axis=1)) / 2
+            most += ((own - (asked**2).sum(axis=1)) / 2)[:, None]
+            if not level and len(ids) > k:
+                likely = np.argpartition(np.where(left, -most, np.inf), k - 1, axis=1)[:, :k]
+                score = np.einsum("qkd,qd->qk", rows[likely], asking)
+                least = np.where(np.take_along_axis(left, likely, axis=1), score, -np.inf).min(axis=1)
+            left &= most >= (least - 0.5 - 1e-12 * (own + square.max(initial=0)))[:, None]
+        some = np.flatnonzero(left.any(axis=0))
+        product = asking @ rows[some].T
+        good = left[:, some] & (product >= least[:, None])
+        for i, query_id in enumerate(query_ids[part]):
+            at = np.flatnonzero(good[i])
+            score, found = product[i, at], ids[some[at]]
+            best = np.lexsort((found, -score))[:k]
+            yield query_id, found[best], score[best]
 
 
 def _matrix(column: pa.Array, width: int) -> np.ndarray:
