@@ -56,3 +56,18 @@ def test_name_collision_is_an_error(spark):
     df = spark.createDataFrame([(1, 2)], "`A b` int, `a_B` int")
     with pytest.raises(ValueError, match="normalise"):
         normalize_columns(df)
+
+
+def test_readings_are_sorted_only_after_the_shuffle(spark, capsys):
+    from panelcast.operators.cleaning import latest_per_key
+    rows = spark.createDataFrame([("a", 1, 5), ("a", 2, 6), ("a", 2, 7), (None, 3, 8), (None, 3, 9)], "ride string, at int, id int")
+    kept = latest_per_key(rows.filter("id > 0"), ["ride"], ["at", "id"])
+    kept.explain()
+    assert capsys.readouterr().out.count("Sort ") == 1
+    assert {(r.ride, r.id) for r in kept.collect()} == {("a", 7), (None, 9)}
+
+
+def test_ride_key_drops_outer_white_space_of_every_kind(spark):
+    from panelcast.sources.tables import ride_key
+    rows = spark.createDataFrame([("\t\r\n Big  Wheel\x0b\f ",), (" \n",), (None,)], "name string")
+    assert [r[0] for r in rows.select(ride_key(F.col("name"))).collect()] == ["big  wheel", "", None]
